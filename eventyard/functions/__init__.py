@@ -2,10 +2,11 @@
 
 from eventyard.functions.files import batch_day, delivery_order, is_resend, valid_day_text
 from eventyard.functions.timestamps import (
-    OPEN_END,
+    OPEN_END_TEXT,
     days_before,
     event_day,
     format_day,
+    open_end,
     months_before,
     parse_event_time,
     timestamp_literal,
@@ -13,7 +14,7 @@ from eventyard.functions.timestamps import (
 )
 
 __all__ = [
-    "OPEN_END",
+    "OPEN_END_TEXT",
     "batch_day",
     "days_before",
     "delivery_order",
@@ -21,6 +22,7 @@ __all__ = [
     "format_day",
     "is_resend",
     "months_before",
+    "open_end",
     "parse_event_time",
     "timestamp_literal",
     "valid_day_text",

@@ -28,7 +28,9 @@ def timestamp_literal(value: str | dt.datetime) -> Column:
     return F.lit(value).cast("timestamp_ntz")
 
 
-OPEN_END = timestamp_literal(OPEN_END_TEXT)
+def open_end() -> Column:
+    """The open-ended expiration marker as a ``timestamp_ntz`` literal."""
+    return timestamp_literal(OPEN_END_TEXT)
 
 
 def parse_event_time(text: Column) -> Column:

@@ -22,10 +22,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventyard.functions.timestamps import OPEN_END
+from eventyard.functions.timestamps import open_end
 from eventyard.schemas import USER_ATTRIBUTES, USER_COLUMNS
 
-N = F.count(F.lit(1))
+
+def rows_counted():
+    """COUNT(*) of a group."""
+    return F.count(F.lit(1))
+
 
 
 def collapse_changes(changes: DataFrame) -> DataFrame:
@@ -34,7 +38,7 @@ def collapse_changes(changes: DataFrame) -> DataFrame:
         F.any_value("user_id").alias("user_id"),
         F.any_value("changed_at").alias("changed_at"),
         *[F.any_value(c).alias(c) for c in USER_ATTRIBUTES],
-        N.alias("copies"),
+        rows_counted().alias("copies"),
     )
 
 
@@ -84,7 +88,7 @@ def dense_numbers(df: DataFrame, order: list[str], start: int, partitions: int)
     local = placed.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order))
     )
-    sizes = placed.groupBy("_pid").agg(N.alias("_size"))
+    sizes = placed.groupBy("_pid").agg(rows_counted().alias("_size"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_pid", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
     return (
@@ -109,7 +113,7 @@ def apply_changes(
 
     w = Window.partitionBy("user_id").orderBy("changed_at")
     chained = accepted.withColumn("_next", F.lead("changed_at").over(w))
-    expires = F.coalesce(F.col("_next"), OPEN_END)
+    expires = F.coalesce(F.col("_next"), open_end())
     new_versions = chained.select(
         "user_id",
         *USER_ATTRIBUTES,
@@ -151,9 +155,9 @@ def integrity_problems(versions: DataFrame) -> DataFrame:
     prev_end = F.lag("expiration_date").over(w)
     rows = versions.withColumn("_prev_end", prev_end)
     per_user = rows.groupBy("user_id").agg(
-        N.alias("versions"),
+        rows_counted().alias("versions"),
         F.count(F.when(F.col("is_current"), True)).alias("current_rows"),
-        F.count(F.when(F.col("expiration_date") == OPEN_END, True)).alias("open_rows"),
+        F.count(F.when(F.col("expiration_date") == open_end(), True)).alias("open_rows"),
         F.count(F.when(F.col("effective_date") > F.col("_prev_end"), True)).alias("gaps"),
         F.count(F.when(F.col("effective_date") < F.col("_prev_end"), True)).alias("overlaps"),
         F.count(F.when(F.col("expiration_date") <= F.col("effective_date"), True)).alias("empty_intervals"),

@@ -22,7 +22,11 @@ from eventyard.plans.facts import load_facts, with_facts
 from eventyard.plans.reports import KIOSK_USER
 from eventyard.sources.tables import read_table
 
-N = F.count(F.lit(1))
+
+def rows_counted():
+    """COUNT(*) of a group."""
+    return F.count(F.lit(1))
+
 
 
 def _known_users(facts: DataFrame) -> DataFrame:
@@ -44,7 +48,7 @@ def _keep_known(facts: DataFrame, fact_col: str, dim: DataFrame, dim_col: str) -
 
 
 def active_new_returning(facts: DataFrame) -> DataFrame:
-    pairs = facts.groupBy("batch_date", "user_id").agg(N.alias("_n"))
+    pairs = facts.groupBy("batch_date", "user_id").agg(rows_counted().alias("_n"))
     first = pairs.where("user_id IS NOT NULL").groupBy("user_id").agg(F.min("batch_date").alias("_first"))
     joined = pairs.join(first, "user_id", "left")
     return joined.groupBy("batch_date").agg(
@@ -88,7 +92,7 @@ def rolling_active_users(facts: DataFrame, products: DataFrame, days: int = 7) -
     whose window holds it, then counted; no pairs of days are formed.
     """
     joined = dimension_lookup(facts, products, "product", "product_name", ["product_name"])
-    per_day = joined.groupBy("product_name", "user_id", "batch_date").agg(N.alias("_n"))
+    per_day = joined.groupBy("product_name", "user_id", "batch_date").agg(rows_counted().alias("_n"))
     groups = per_day.select(
         F.explode(
             F.array(
@@ -151,7 +155,7 @@ def sessions_of(facts: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> Dat
     return numbered.groupBy("user_id", "session_no").agg(
         F.min("time_stamp").alias("session_start"),
         F.max("time_stamp").alias("session_end"),
-        N.alias("events"),
+        rows_counted().alias("events"),
         F.count_distinct("product").alias("products"),
     ).drop("session_no")
 
@@ -187,13 +191,13 @@ def retention_by_cohort(facts: DataFrame) -> DataFrame:
         .distinct()
     )
     cohorts = weeks.groupBy("user_id").agg(F.min("week").alias("cohort_week"))
-    sizes = cohorts.groupBy("cohort_week").agg(N.alias("cohort_size"))
+    sizes = cohorts.groupBy("cohort_week").agg(rows_counted().alias("cohort_size"))
     active = weeks.join(cohorts, "user_id").select(
         "cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_offset")
     )
     return (
         active.groupBy("cohort_week", "week_offset")
-        .agg(N.alias("users"))
+        .agg(rows_counted().alias("users"))
         .join(sizes, "cohort_week")
         .select("cohort_week", "week_offset", "users", "cohort_size")
     )
@@ -228,7 +232,7 @@ def top_users(facts: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
     per product before the shuffle.
     """
     known = _keep_known(_known_users(facts), "product", products, "product_name")
-    counts = known.groupBy(F.col("product").alias("product_name"), "user_id").agg(N.alias("events"))
+    counts = known.groupBy(F.col("product").alias("product_name"), "user_id").agg(rows_counted().alias("events"))
     w = Window.partitionBy("product_name").orderBy(F.desc("events"), F.asc("user_id"))
     return (
         counts.withColumn("user_rank", F.row_number().over(w))
@@ -272,7 +276,7 @@ def completion_rates(facts: DataFrame, products: DataFrame, objects: DataFrame)
     return (
         per_user.where(F.col("_started").isNotNull())
         .groupBy("product_name", "object_type")
-        .agg(N.alias("started_users"), F.count(F.when(done, True)).alias("completed_users"))
+        .agg(rows_counted().alias("started_users"), F.count(F.when(done, True)).alias("completed_users"))
         .withColumn("completion_rate", F.col("completed_users") / F.col("started_users"))
     )
 
@@ -315,13 +319,13 @@ def activity_streaks(facts: DataFrame) -> DataFrame:
     days = _known_users(facts).select("user_id", F.col("batch_date").cast("date").alias("day")).distinct()
     w = Window.partitionBy("user_id").orderBy("day")
     islands = days.withColumn("_grp", F.date_sub("day", F.row_number().over(w)))
-    runs = islands.groupBy("user_id", "_grp").agg(N.alias("_len"), F.min("day").alias("_start"))
+    runs = islands.groupBy("user_id", "_grp").agg(rows_counted().alias("_len"), F.min("day").alias("_start"))
     best = runs.groupBy("user_id").agg(
         # Longest first; among equally long streaks the earliest start.
         F.max_by(F.struct("_len", "_start"), F.struct("_len", -F.unix_date("_start"))).alias("_best")
     )
     totals = days.groupBy("user_id").agg(
-        N.alias("active_days"), F.min("day").alias("_first"), F.max("day").alias("_last")
+        rows_counted().alias("active_days"), F.min("day").alias("_first"), F.max("day").alias("_last")
     )
     return totals.join(best, "user_id").select(
         "user_id",
@@ -369,7 +373,7 @@ def transitions_of(facts: DataFrame) -> DataFrame:
 
 def verb_transitions(facts: DataFrame) -> DataFrame:
     return transitions_of(facts).groupBy("from_verb", "to_verb").agg(
-        N.alias("transitions"), F.count_distinct("user_id").alias("users")
+        rows_counted().alias("transitions"), F.count_distinct("user_id").alias("users")
     )
 
 
@@ -399,7 +403,7 @@ def weekday_hour_profile(facts: DataFrame, kiosk_user: str = KIOSK_USER) -> Data
         (F.weekday("time_stamp") + 1).cast("int").alias("iso_weekday"),
         F.hour("time_stamp").cast("int").alias("hour_of_day"),
     ).agg(
-        N.alias("events"),
+        rows_counted().alias("events"),
         F.count_distinct("user_id").alias("users"),
         F.count_distinct("batch_date").alias("days"),
         F.count(F.when(F.col("user_id") == F.lit(kiosk_user), True)).alias("kiosk_events"),
@@ -429,7 +433,7 @@ def engagement_summary(facts: DataFrame, versions: DataFrame) -> DataFrame:
     joined = _known_users(facts).join(first_version, "user_id", "left")
     before = F.col("_first_eff").isNull() | (F.col("time_stamp") < F.col("_first_eff"))
     return joined.groupBy("user_id").agg(
-        N.alias("events"),
+        rows_counted().alias("events"),
         F.count_distinct("batch_date").alias("active_days"),
         F.count_distinct("product").alias("products"),
         F.min("time_stamp").alias("first_seen"),
@@ -501,7 +505,7 @@ def verb_stationary(facts: DataFrame, verbs: DataFrame) -> DataFrame:
     """
     spark = facts.sparkSession
     used = _keep_known(_known_users(facts), "verb", verbs, "verb")
-    pairs = transitions_of(used).groupBy("from_verb", "to_verb").agg(N.alias("n"))
+    pairs = transitions_of(used).groupBy("from_verb", "to_verb").agg(rows_counted().alias("n"))
     used_verbs = sorted(r[0] for r in used.select("verb").distinct().collect())
     counts = {(r.from_verb, r.to_verb): r.n for r in pairs.collect()}
     schema = T.StructType(

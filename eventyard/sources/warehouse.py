@@ -98,6 +98,12 @@ class Warehouse:
             return []
         return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory())
 
+    def remove_path(self, path: str) -> None:
+        """Delete a folder this library wrote in the current run (a staged partition)."""
+        fs, hpath = self._fs(path)
+        if fs.exists(hpath):
+            fs.delete(hpath, True)
+
     def remove_run(self, run_id: str) -> None:
         """Delete the staging folder of one run, which this library created."""
         fs, hpath = self._fs(self.run_path(run_id))
@@ -118,18 +124,23 @@ class Warehouse:
             raise
 
     def read_facts(self, schema: T.StructType = FACT_EVENTS) -> DataFrame:
-        return self.read(self.table_path(FACT_TABLE), schema)
+        return self.read_ordered(self.table_path(FACT_TABLE), schema)
+
+    def read_ordered(self, path: str, schema: T.StructType) -> DataFrame:
+        """Like :meth:`read`, with columns in schema order (partition columns read last)."""
+        return self.read(path, schema).select(*schema.fieldNames())
 
     # ---- writes
     @staticmethod
     def write_partitions(df: DataFrame, path: str, partition_col: str) -> None:
         """Replace exactly the partitions present in ``df``; others stay untouched.
 
-        Rows are clustered by the partition column first so that each day is
-        written by few tasks as few files, not one file per task and day.
+        The ``rebalance`` hint clusters rows by the partition column, so a day is
+        written as a few files rather than one per task and day, while adaptive
+        execution splits a large day over several tasks of advisory size.
         """
         (
-            df.repartition(partition_col)
+            df.hint("rebalance", partition_col)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(partition_col)
