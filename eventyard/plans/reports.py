@@ -232,3 +232,47 @@ SELECT user_id, first_name, last_name, email, grade_level, school_id,
 FROM user_versions WHERE user_id = '7000000000017'
 ORDER BY effective_date, user_sk
 """
+
+
+# ---------------------------------------------------------------- caller SQL
+
+# The weekly active-users report as caller SQL over the warehouse views, with
+# its cutoff and threshold as bound parameters.
+WEEKLY_ACTIVE_USERS_REPORT = """
+WITH weekly_user_events AS (
+  SELECT f.user_id, p.product_name, COUNT(*) AS event_count
+  FROM fact_events f
+  LEFT JOIN dim_product p ON f.product = p.product_name
+  WHERE f.time_stamp >= CAST(:as_of AS TIMESTAMP_NTZ) - INTERVAL 7 DAYS
+  GROUP BY f.user_id, p.product_name
+  HAVING COUNT(*) > :threshold
+)
+SELECT product_name, COUNT(DISTINCT user_id) AS users_with_more_than_5_events
+FROM weekly_user_events
+GROUP BY product_name
+ORDER BY users_with_more_than_5_events DESC, product_name NULLS LAST
+"""
+
+
+def warehouse_views(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """The star schema under its warehouse names, over the tables of ``tables_dir``."""
+    return {
+        "fact_events": load_facts(spark, tables_dir),
+        "dim_product": read_table(spark, tables_dir, "products"),
+        "dim_verb": read_table(spark, tables_dir, "verb_types"),
+        "dim_object": read_table(spark, tables_dir, "object_types"),
+        "dim_user_type2": read_table(spark, tables_dir, "user_versions"),
+    }
+
+
+def run_sql_report(
+    spark: SparkSession,
+    tables_dir: str,
+    text: str = WEEKLY_ACTIVE_USERS_REPORT,
+    args: dict | None = None,
+) -> DataFrame:
+    """Run caller SQL with bound parameters over the warehouse views; always returns rows."""
+    from eventyard.sources.sql import run_sql
+
+    params = {"as_of": REPORT_AS_OF, "threshold": 5} if args is None else args
+    return run_sql(spark, text, warehouse_views(spark, tables_dir), params)
