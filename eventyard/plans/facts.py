@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from eventyard.operators.validation import facts_from_events
 from eventyard.sources.tables import read_table
 
-# Facts in DuckDB SQL, as the common table expression ``facts`` used by the
-# reference queries of the reports. Same rules as ``facts_from_events``.
+# Facts in DuckDB SQL, as the common table expression ``facts`` of the SQL
+# statements that state what each job returns (compared with the jobs in the
+# tests). Same rules as ``facts_from_events``.
 FACTS_CTE_SQL = r"""
 checked AS (
   SELECT id, common, file_name, pos,
