@@ -168,3 +168,26 @@ def test_sql_binds_values_and_returns_rows_for_with(spark):
     out = run_sql(spark, "WITH t AS (SELECT * FROM people) SELECT count(*) AS n FROM t WHERE name = :n",
                   {"people": df}, {"n": "o'brien"})
     assert out.collect()[0].n == 1
+
+
+def test_spelling_repair_rewrites_only_changed_days(spark, scratch):
+    from eventyard.plans.star import repair_fact_table
+
+    class Dims:  # the three dimension seeds, made up for the test
+        products = spark.createDataFrame([("math",)], "product_name string")
+        verb_types = spark.createDataFrame([("viewed",)], "verb string")
+        object_types = spark.createDataFrame([("video",)], "object_type string")
+
+    wh = Warehouse(spark, scratch)
+    rows = [
+        ("a", "u", "viewed", "video", " Math", dt.datetime(2024, 3, 1, 1), "2024-03-01", dt.datetime(2024, 4, 1)),
+        ("b", "u", "viewed", "video", "math", dt.datetime(2024, 3, 2, 1), "2024-03-02", dt.datetime(2024, 4, 1)),
+        ("c", "u", "Viewed ", "video", "history", dt.datetime(2024, 3, 1, 2), "2024-03-01", dt.datetime(2024, 4, 1)),
+    ]
+    path = wh.table_path("fact_events")
+    wh.write_partitions(spark.createDataFrame(rows, FACT_EVENTS), path, "batch_date")
+    untouched = sorted(os.listdir(f"{path}/batch_date=2024-03-02"))
+    assert repair_fact_table(wh, Dims) == ["2024-03-01"]
+    assert sorted(os.listdir(f"{path}/batch_date=2024-03-02")) == untouched
+    got = {r.id: (r.verb, r.product) for r in wh.read_facts().collect()}
+    assert got == {"a": ("viewed", "math"), "b": ("viewed", "math"), "c": ("viewed", "history")}
