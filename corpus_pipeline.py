@@ -24,7 +24,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     """
     network = language_id.fit(docs, remainder("doc_id", 4) != 2)
     found = language_id.identify(docs, network).groupBy(F.col("doc_id").alias("_id")).agg(F.max("lang_pred").alias("_lang"))
-    joined = docs.join(found.where(F.col("_lang") != language_id.UNKNOWN), F.col("doc_id") == F.col("_id"))
+    joined = docs.join(found.where(F.col("_lang") != language_id.UNKNOWN).hint("merge"), F.col("doc_id") == F.col("_id"))
     return joined.where(F.col("text").rlike(r"\p{L}")).withColumn("lang", F.coalesce("lang", "_lang")).select(*docs.columns)
 
 
@@ -32,7 +32,7 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -
     """Keeps the document with the smallest id of each class of similar ones."""
     classes = similarity_join.similar_documents(docs)
     extra = classes.where("class_id <> doc_id").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(extra, F.col("doc_id") == F.col("_id"), "left_anti").dropDuplicates(["doc_id"])
+    return docs.join(extra.hint("merge"), F.col("doc_id") == F.col("_id"), "left_anti").dropDuplicates(["doc_id"])
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -85,7 +85,7 @@ def _shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(sets, pa.list_(pa.int64()))], ["key", "grams"])
 
     places = wanted.groupBy(F.col("doc_id").alias("id")).agg(F.collect_list(F.struct("key", "line")).alias("places"))
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(places, "id").select("text", "places")
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(places.hint("merge"), "id").select("text", "places")
     return texts.mapInArrow(compute, "key long, grams array<long>").dropDuplicates(["key"])
 
 
@@ -152,7 +152,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     """
     lines = repeated_passages(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.flatten(F.collect_list("extra_lines")).alias("_lines")).where(F.size("_lines") > 0)
     kept = F.concat_ws("\n", F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_lines", i.cast("long"))))
-    joined = docs.join(lines, F.col("doc_id") == F.col("_id"), "left")
+    joined = docs.join(lines.hint("merge"), F.col("doc_id") == F.col("_id"), "left")
     out = joined.withColumn("text", F.when(F.col("_id").isNull(), F.col("text")).otherwise(kept))
     out = out.where(F.col("_id").isNull() | (F.trim("text") != ""))
     if "n_chars" in docs.columns:

@@ -189,7 +189,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     group = components(_candidates(reps.select("rep", "signature")))
     sizes = group.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     members = saved(group.join(sizes, "component").join(reps.select("rep", "copies", "words", "n_words"), F.col("node") == F.col("rep")).drop("node"), "groups")
-    texts = docs.select(F.col("doc_id").cast("long").alias("rep"), "text").join(members, "rep")
+    texts = docs.select(F.col("doc_id").cast("long").alias("rep"), "text").join(members.hint("merge"), "rep")
     blocks = _blocks(texts, "component", "size", "rep", BLOCK, "block").select("block", "rep", "copies", "side", "apart", "text")
     exact = saved(
         blocks.repartition("block").sortWithinPartitions("block").mapInArrow(_exact, "rep long, root long, links long"), "similar"

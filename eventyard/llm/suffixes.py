@@ -89,7 +89,7 @@ def _suffixes(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
     places = wanted.groupBy(F.col("doc_id").alias("id")).agg(F.collect_list(F.struct("place", "start", "around")).alias("places"))
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text")
-    return texts.join(places, "id").select("text", "places").mapInArrow(compute, "start long, around long, before binary, suffix binary")
+    return texts.join(places.hint("merge"), "id").select("text", "places").mapInArrow(compute, "start long, around long, before binary, suffix binary")
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
