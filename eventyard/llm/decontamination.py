@@ -79,7 +79,7 @@ def templates(column: pa.Array) -> Templates:
     literal = slot == 0
     template = np.where(literal, words.hash, mix(slot))
     window, count = np.zeros(n, np.uint64), np.zeros(n, np.int64)
-    for j in range(WINDOW_WORDS):
+    for j in range(min(WINDOW_WORDS, n)):
         window[: n - j] = window[: n - j] * np.uint64(0x9E3779B97F4A7C15) + template[j:]
         count[: n - j] += literal[j:]
     left = np.repeat(words.first[1:], np.diff(words.first)) - np.arange(n)

@@ -10,10 +10,9 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from functools import lru_cache
 
-import numpy as np
-
 #: Words kept per worker, about 200 bytes each.
 REMEMBERED_WORDS = 1 << 20
 #: White space as the tokenizers see it: without the four separator controls.
@@ -30,13 +29,11 @@ class Encoder:
 
     def _ids(self, pieces: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+        return [struct.pack(f"<{len(ids)}I", *ids) for ids in (x.ids for x in found)]
 
     def _learn(self, pieces: set[str]) -> None:
         """Adds the ids of new pieces; a word before a full stop or comma shares those of the bare word."""
         known = self.known
-        if len(known) + len(pieces) > REMEMBERED_WORDS:
-            known.clear()
         ended = [p for p in pieces if p[-1] in ".," and p[-2:-1].isalpha()]
         wanted = pieces.difference(ended)
         wanted.update(p[:-1] for p in ended)
@@ -49,14 +46,11 @@ class Encoder:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; null is empty."""
         pieces = [_PIECE.findall(t) if t else [] for t in texts]
-        seen: set[str] = set()
-        for p in pieces:
-            seen.update(p)
-        if not self.known.keys() >= seen:
-            missing = {p for p in seen if p not in self.known}
-            self._learn(missing)
-            if not self.known.keys() >= seen:  # the memory was emptied meanwhile
-                self._learn({p for p in seen if p not in self.known})
+        new = set().union(*(set(p).difference(self.known) for p in pieces))
+        if len(self.known) + 2 * len(new) > REMEMBERED_WORDS:
+            self.known.clear()
+            new = set().union(*pieces)
+        self._learn(new)
         get = self.known.__getitem__
         return [b"".join(map(get, p)) for p in pieces]
 

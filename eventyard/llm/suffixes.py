@@ -32,7 +32,7 @@ LEFT_WORDS, RIGHT_WORDS = 26, 56
 
 def _rolled(words: np.ndarray, size: int) -> np.ndarray:
     out = np.zeros(len(words), np.uint64)
-    for j in range(size):
+    for j in range(min(size, len(words))):
         out[: len(out) - j] = out[: len(out) - j] * np.uint64(0x9E3779B97F4A7C15) + words[j:]
     return mix(out)
 

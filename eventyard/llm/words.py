@@ -101,7 +101,7 @@ def shingles(words: np.ndarray, first: np.ndarray, size: int = SHINGLE_WORDS) ->
     """
     n = np.diff(first)
     rolled = np.zeros(len(words), np.uint64)
-    for j in range(size):
+    for j in range(min(size, len(words))):
         rolled[: len(words) - j] = rolled[: len(words) - j] * _FACTOR + words[j:]
     keep = np.ones(len(words), bool)
     ends = first[1:][n > 0]
