@@ -6,6 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventyard.functions.timestamps import timestamp_literal
 from eventyard.operators.scd2 import apply_changes, classify_changes, integrity_problems, valid_at
@@ -112,24 +113,34 @@ FROM c JOIN k USING (user_id, changed_at) LEFT JOIN cur USING (user_id)
 """
 
 
+#: Changes that were applied or rejected before.
+APPLIED_CHANGES = "applied_profile_changes"
+CHANGE_IDS = T.StructType([T.StructField("change_id", T.LongType())])
+
+
 def apply_to_warehouse(wh: Warehouse, changes: DataFrame, run_id: str | None = None) -> DataFrame:
     """Apply a change feed to the warehouse's user dimension as one staged replacement.
 
     The new dimension is written under the run's staging folder, rejected
     changes go to the quarantine with their reason, and only then is the
-    published dimension replaced from the staged copy (never from itself).
+    published dimension replaced from the staged copy (never from itself). A copy
+    that a stopped run completed is installed first, so no history is lost. Each
+    change is quarantined at most once, however often the feed is applied.
     """
+    wh.finish_installs(USER_DIMENSION, DIM_USER)
     run_id = run_id or new_run_id()
     current = wh.read(wh.table_path(USER_DIMENSION), DIM_USER)
     dimension, rejected = apply_changes(current, changes)
     staged = wh.staging_path(run_id, USER_DIMENSION)
+    known = wh.read(wh.table_path(APPLIED_CHANGES), CHANGE_IDS)
+    set_aside = rejected.select("change_id", "user_id", "changed_at", F.col("status").alias("reason"))
+    quarantine = f"{wh.quarantine_path}/profile_changes"
+    earlier = wh.read(quarantine, set_aside.schema).select("change_id").unionByName(known)
+    wh.append(set_aside.join(earlier, "change_id", "left_anti"), quarantine)
     wh.replace_table(dimension, staged)
-    wh.append(
-        rejected.select("change_id", "user_id", "changed_at", F.col("status").alias("reason")),
-        f"{wh.quarantine_path}/profile_changes",
-    )
-    wh.replace_table(wh.read(staged, DIM_USER), wh.table_path(USER_DIMENSION))
-    wh.remove_run(run_id)
+    new = changes.select(F.col("change_id").cast("long")).distinct().join(known, "change_id", "left_anti")
+    wh.append(new, wh.table_path(APPLIED_CHANGES))
+    wh.install_staged(run_id, USER_DIMENSION, DIM_USER)
     return wh.read(wh.table_path(USER_DIMENSION), DIM_USER)
 
 

@@ -7,10 +7,10 @@ published on its own:
 1. **Land.** Flattened rows whose event time parses and falls on their file's
    day go to ``landing/events``, one partition per day. Everything else is
    quarantined with its reason (``no_common``, ``null_id``,
-   ``bad_timestamp``, ``off_date``). A rerun replaces exactly the days it
-   lands and quarantines, so nothing is doubled.
-2. **Stage.** For each day, the latest delivered copy of every id is upserted
-   into that day's published partition; the result is written under
+   ``bad_timestamp``, ``off_date``). Both keep each file apart, so a file that
+   is landed again replaces itself and nothing is doubled.
+2. **Stage.** For each day, the latest delivered copy of every id, among all
+   files landed so far, is upserted into that day's published partition; the result is written under
    ``staging/<run_id>`` where readers never look.
 3. **Audit.** Staged rows per day are compared with the senders' declared
    counts less the rows that could never load.
@@ -19,9 +19,9 @@ published on its own:
    staged data for review.
 
 Only one row per day (the audit outcome) ever reaches the driver. A stopped
-run can be restarted with ``resume=True``: days already published according
-to the audit log are skipped, and an interrupted run's staging is never read
-again. Publishing a day is not atomic on plain Parquet (a reader during the
+run can be restarted with ``resume=True``: files that are part of a published
+day according to the audit log are skipped, and any other day is built anew from
+all its landed files, also if the stop came while it was being published. Publishing a day is not atomic on plain Parquet (a reader during the
 overwrite may briefly see the day missing); one writer is assumed.
 """
 
@@ -30,7 +30,6 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -86,14 +85,15 @@ def land_events(
 
     Rows whose time does not parse go to the side path ``landing/unparseable``
     (partitioned by file day). With ``on_date_only``, rows dated on another
-    day than their file are left to the quarantine instead of replacing that
-    other day's landing partition.
+    day than their file are left to the quarantine, and each file has its own
+    partition within its day, so that a later file leaves earlier ones alone.
     """
     flat = landing_rows(raw, loaded_at).withColumn("_file_day", batch_day(F.col("file_name")))
     landed = flat.where(F.col("batch_id").isNotNull())
     if on_date_only:
         landed = landed.where(F.col("batch_id") == F.col("_file_day"))
-    wh.write_partitions(landed.drop("_file_day"), wh.landing_path, "batch_id")
+    by_file = ["file_name"] if on_date_only else []
+    wh.write_partitions(landed.drop("_file_day"), wh.landing_path, "batch_id", *by_file)
     side = (
         flat.where(F.col("batch_id").isNull())
         .drop("batch_id", "batch_date")
@@ -103,7 +103,7 @@ def land_events(
 
 
 def read_landing(wh: Warehouse, days: Iterable[str] | None = None) -> DataFrame:
-    df = wh.spark.read.parquet(wh.landing_path)
+    df = wh.spark.read.parquet(wh.landing_path).withColumn("batch_id", F.col("batch_id").cast("string"))
     return df if days is None else df.where(F.col("batch_id").isin(list(days)))
 
 
@@ -121,9 +121,24 @@ def landed_facts(wh: Warehouse, days: Iterable[str]) -> DataFrame:
 
 
 def quarantine_rows(wh: Warehouse, checked: DataFrame) -> None:
-    """Write each file day's set-aside rows with their reason, replacing that day."""
+    """Write each file's set-aside rows with their reason, replacing what that file had."""
     bad = checked.where(~is_loadable()).select("file_name", "pos", "id", "common", "reason", "batch_day")
-    wh.write_partitions(bad, f"{wh.quarantine_path}/events", "batch_day")
+    wh.write_partitions(bad, f"{wh.quarantine_path}/events", "batch_day", "file_name")
+
+
+SET_ASIDE = T.StructType([T.StructField(c, T.StringType()) for c in ("id", "reason", "batch_day", "file_name")])
+
+
+def received_rows(wh: Warehouse, days: Iterable[str] | None = None) -> DataFrame:
+    """Every row of all files landed so far: id, reason (null if loadable), batch_day, file_name."""
+    set_aside = wh.read(f"{wh.quarantine_path}/events", SET_ASIDE)
+    if not wh.exists(wh.landing_path):
+        return set_aside
+    landed = read_landing(wh).where("id is not null").select(
+        "id", F.lit(None).cast("string").alias("reason"), F.col("batch_id").alias("batch_day"), "file_name"
+    )
+    rows = landed.unionByName(set_aside)
+    return rows if days is None else rows.where(F.col("batch_day").isin(list(days)))
 
 
 # ---------------------------------------------------------------- stage
@@ -211,9 +226,12 @@ def publish_days(wh: Warehouse, run_id: str, days: list[str]) -> None:
         wh.remove_path(f"{wh.staging_path(run_id)}/batch_date={day}")
 
 
-def published_days(wh: Warehouse) -> set[str]:
-    """Days whose latest audit record says published."""
-    return {r.batch_date for r in latest_outcomes(wh).where("status = 'published'").collect()}
+def settled_files(wh: Warehouse) -> DataFrame:
+    """Files of published days whose latest audit covers all files landed for that day."""
+    landed = received_rows(wh).select("batch_day", "file_name").distinct()
+    stored = landed.groupBy(F.col("batch_day").alias("batch_date")).agg(F.count(F.lit(1)).alias("_stored"))
+    whole = latest_outcomes(wh).where("status = 'published'").join(stored, "batch_date").where("files = _stored")
+    return landed.join(whole.select(F.col("batch_date").alias("batch_day")), "batch_day", "left_semi").select("file_name")
 
 
 def latest_outcomes(wh: Warehouse) -> DataFrame:
@@ -239,36 +257,37 @@ def ingest_delivered(
     """Land, stage, audit and publish every file day of ``raw``.
 
     ``raw`` holds delivered elements (nested fields, ``file_name``, ``pos``).
-    Returns the latest outcome of every file day of ``raw``. ``only_days``
-    restricts the run to some days; ``publish=False`` stops after staging and
-    auditing (nothing is published or logged).
+    Returns the latest outcome of every file day of ``raw``. A day's earlier files
+    count, too: late files and redeliveries are merged with all rows landed before.
+    ``resume`` leaves out files that an earlier run has fully dealt with.
+    ``only_days`` restricts the run to some days; ``publish=False`` stops after
+    staging and auditing (nothing is published or logged).
     """
     loaded_at = loaded_at or now_utc()
     run_id = new_run_id()
-    checked = with_event_checks(raw.select(*RAW_COLUMNS)).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        # One value per calendar day delivered.
-        all_days = sorted(r[0] for r in checked.select("batch_day").distinct().collect())
-        done = published_days(wh) if resume else set()
-        wanted = set(only_days) if only_days is not None else None
-        todo = [d for d in all_days if d not in done and (wanted is None or d in wanted)]
-        if todo:
-            part = checked.where(F.col("batch_day").isin(todo))
-            land_events(wh, part.select(*RAW_COLUMNS), loaded_at, on_date_only=True)
-            quarantine_rows(wh, part)
-            staged = stage_days(wh, run_id, todo, loaded_at)
-            outcome = batch_outcomes(part, staged, manifest).collect()
-            if publish:
-                publish_days(wh, run_id, [r.batch_date for r in outcome if r.status == "published"])
-                audited_at = now_utc()
-                log = wh.spark.createDataFrame(
-                    [(*[r[c] for c in OUTCOME_COLUMNS], run_id, audited_at) for r in outcome], AUDIT_LOG
-                )
-                wh.append(log, wh.audits_path)
-            else:
-                return wh.spark.createDataFrame([tuple(r) for r in outcome], OUTCOME)
-    finally:
-        checked.unpersist()
+    rows = raw.select(*RAW_COLUMNS)
+    # One value per calendar day delivered.
+    all_days = sorted(r[0] for r in rows.select(batch_day(F.col("file_name"))).distinct().collect())
+    if only_days is not None:
+        rows = rows.where(batch_day(F.col("file_name")).isin(list(only_days)))
+    if resume:
+        rows = rows.join(settled_files(wh), "file_name", "left_anti").select(*RAW_COLUMNS)
+        todo = sorted(r[0] for r in rows.select(batch_day(F.col("file_name"))).distinct().collect())
+    else:
+        todo = all_days if only_days is None else [d for d in all_days if d in set(only_days)]
+    if todo:
+        land_events(wh, rows, loaded_at, on_date_only=True)
+        quarantine_rows(wh, with_event_checks(rows))
+        staged = stage_days(wh, run_id, todo, loaded_at)
+        outcome = batch_outcomes(received_rows(wh, todo), staged, manifest).collect()
+        if not publish:
+            return wh.spark.createDataFrame([tuple(r) for r in outcome], OUTCOME)
+        publish_days(wh, run_id, [r.batch_date for r in outcome if r.status == "published"])
+        audited_at = now_utc()
+        log = wh.spark.createDataFrame(
+            [(*[r[c] for c in OUTCOME_COLUMNS], run_id, audited_at) for r in outcome], AUDIT_LOG
+        )
+        wh.append(log, wh.audits_path)
     return latest_outcomes(wh).where(F.col("batch_date").isin(all_days))
 
 

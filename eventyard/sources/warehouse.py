@@ -104,8 +104,18 @@ class Warehouse:
         if fs.exists(hpath):
             fs.delete(hpath, True)
 
+    def is_complete(self, path: str) -> bool:
+        """Whether the write of a staged table came to its end."""
+        return self.exists(f"{path}/_SUCCESS")
+
     def remove_run(self, run_id: str) -> None:
-        """Delete the staging folder of one run, which this library created."""
+        """Delete the staging folder of one run, which this library created.
+
+        The marks of complete tables go first, so a removal that stops midway
+        never leaves a partial copy that looks whole.
+        """
+        for name in self.list_dirs(self.run_path(run_id)):
+            self.remove_path(f"{self.run_path(run_id)}/{name}/_SUCCESS")
         fs, hpath = self._fs(self.run_path(run_id))
         if fs.exists(hpath):
             fs.delete(hpath, True)
@@ -132,18 +142,18 @@ class Warehouse:
 
     # ---- writes
     @staticmethod
-    def write_partitions(df: DataFrame, path: str, partition_col: str) -> None:
+    def write_partitions(df: DataFrame, path: str, *partition_cols: str) -> None:
         """Replace exactly the partitions present in ``df``; others stay untouched.
 
-        The ``rebalance`` hint clusters rows by the partition column, so a day is
+        The ``rebalance`` hint clusters rows by the partition columns, so a day is
         written as a few files rather than one per task and day, while adaptive
         execution splits a large day over several tasks of advisory size.
         """
         (
-            df.hint("rebalance", partition_col)
+            df.hint("rebalance", *partition_cols)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition_col)
+            .partitionBy(*partition_cols)
             .parquet(path)
         )
 
@@ -151,6 +161,17 @@ class Warehouse:
     def replace_table(df: DataFrame, path: str) -> None:
         df.write.mode("overwrite").parquet(path)
 
+    def install_staged(self, run_id: str, name: str, schema: T.StructType) -> None:
+        """Replace table ``name`` with a run's complete staged copy, then drop the copy."""
+        self.replace_table(self.read(self.staging_path(run_id, name), schema), self.table_path(name))
+        self.remove_run(run_id)
+
+    def finish_installs(self, name: str, schema: T.StructType) -> None:
+        """Install complete copies of table ``name`` that a stopped run left staged."""
+        for run_id in self.list_dirs(f"{self.root}/staging"):
+            if self.is_complete(self.staging_path(run_id, name)):
+                self.install_staged(run_id, name, schema)
+
     def create_if_absent(self, path: str, schema: T.StructType, partition_col: str | None = None) -> bool:
         """Create an empty table unless one exists; returns True when it was created."""
         if self.exists(path):
