@@ -15,15 +15,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) that is broadcast.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``dim`` with a broadcast hint when it has at most ``max_rows`` rows."""
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
-
 
 def _as_mapping(columns: Sequence[str] | Mapping[str, str]) -> dict[str, str]:
     return dict(columns) if isinstance(columns, Mapping) else {c: c for c in columns}
@@ -43,12 +34,16 @@ def dimension_lookup(
     yields one row per match.
     """
     cols = _as_mapping(columns)
-    d = broadcast_if_small(
+    d = (
         dim.select(F.col(dim_key).alias("_dk"), *[F.col(c).alias(o) for c, o in cols.items()])
     )
     return facts.join(d, facts[fact_key] == d["_dk"], "left").drop("_dk")
 
 
+#: Parts that the facts of each user are spread over in a join with the user's versions.
+USER_PARTS = 16
+
+
 def point_in_time_join(
     facts: DataFrame,
     versions: DataFrame,
@@ -60,19 +55,22 @@ def point_in_time_join(
     ``closed='both'`` matches ``effective_date <= time_stamp <= expiration_date``,
     so an event on a shared boundary matches two versions and appears twice;
     ``closed='left'`` is half-open. The equality on ``user_id`` makes this a
-    hash or sort-merge join with a range residual, never a nested loop.
+    hash or sort-merge join with a range residual, never a nested loop. Facts of
+    one user are spread over ``USER_PARTS`` parts by their time, so that a shared
+    account does not end up in one task.
     """
     cols = _as_mapping(columns)
     v = versions.select(
         F.col("user_id").alias("_vk"),
         F.col("effective_date").alias("_eff"),
         F.col("expiration_date").alias("_exp"),
+        F.explode(F.sequence(F.lit(0), F.lit(USER_PARTS - 1))).alias("_part"),
         *[F.col(c).alias(o) for c, o in cols.items()],
     )
     ts = facts["time_stamp"]
     upper = v["_exp"] >= ts if closed == "both" else v["_exp"] > ts
-    cond = (facts["user_id"] == v["_vk"]) & (v["_eff"] <= ts) & upper
-    return facts.join(v, cond, "left").drop("_vk", "_eff", "_exp")
+    cond = (facts["user_id"] == v["_vk"]) & (F.coalesce(F.pmod(F.xxhash64(ts), F.lit(USER_PARTS)), F.lit(0)) == v["_part"]) & (v["_eff"] <= ts) & upper
+    return facts.join(v, cond, "left").drop("_vk", "_eff", "_exp", "_part")
 
 
 def has_overlapping_versions(versions: DataFrame) -> bool:

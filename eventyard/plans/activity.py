@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventyard.operators.lookups import broadcast_if_small, dimension_lookup
+from eventyard.operators.lookups import dimension_lookup
 from eventyard.operators.sequences import with_previous, with_session_number
 from eventyard.plans.facts import load_facts, with_facts
 from eventyard.plans.reports import KIOSK_USER
@@ -35,7 +35,7 @@ def _known_users(facts: DataFrame) -> DataFrame:
 
 def _names(dim: DataFrame, column: str) -> DataFrame:
     """Distinct non-null names of a dimension, broadcast when small."""
-    return broadcast_if_small(dim.select(F.col(column).alias("_name")).where("_name IS NOT NULL").distinct())
+    return dim.select(F.col(column).alias("_name")).where("_name IS NOT NULL").distinct()
 
 
 def _keep_known(facts: DataFrame, fact_col: str, dim: DataFrame, dim_col: str) -> DataFrame:

@@ -108,6 +108,11 @@ class Warehouse:
         """Whether the write of a staged table came to its end."""
         return self.exists(f"{path}/_SUCCESS")
 
+    def mark_complete(self, path: str) -> None:
+        """Note that a staged table is whole; writes of single partitions leave no such mark."""
+        fs, hpath = self._fs(f"{path}/_SUCCESS")
+        fs.create(hpath, True).close()
+
     def remove_run(self, run_id: str) -> None:
         """Delete the staging folder of one run, which this library created.
 
