@@ -271,7 +271,9 @@ def ingest_delivered(
     if only_days is not None:
         rows = rows.where(batch_day(F.col("file_name")).isin(list(only_days)))
     if resume:
-        rows = rows.join(settled_files(wh), "file_name", "left_anti").select(*RAW_COLUMNS)
+        settled = f"{wh.root}/settled/{run_id}"  # written, as the run changes what it is derived from
+        wh.replace_table(settled_files(wh), settled)
+        rows = rows.join(wh.spark.read.parquet(settled), "file_name", "left_anti").select(*RAW_COLUMNS)
         todo = sorted(r[0] for r in rows.select(batch_day(F.col("file_name"))).distinct().collect())
     else:
         todo = all_days if only_days is None else [d for d in all_days if d in set(only_days)]
