@@ -124,7 +124,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """
     kept = saved(_kept(docs), "places")
     several = kept.groupBy("start").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a <> b").select("start")
-    shared = saved(kept.join(several, "start"), "places")
+    # Written first, so that the join can split the places of a very common passage over tasks.
+    shared = saved(kept.join(saved(several, "starts").hint("merge"), "start"), "places")
     # Places with all compared words equal need to be sorted only once.
     distinct = shared.groupBy("start", "around").agg(F.min(F.struct("doc_id", "place")).alias("at"), F.max("doc_id").alias("last"))
     distinct = saved(distinct.select("start", "around", "at.*", (F.col("last") != F.col("at.doc_id")).alias("copied")), "places")
