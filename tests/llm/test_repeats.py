@@ -88,3 +88,13 @@ def test_empty_tables(spark):
     none = frame(spark, [])
     for found in (similarity_join.similar_documents(none), suffixes.repeated_spans(none), paragraphs.repeated_passages(none), paragraphs.without_repeats(none)):
         assert found.count() == 0
+
+
+def test_components_of_chains_stars_and_rings(spark):
+    chain = [(i, i + 1) for i in range(100, 140)]
+    star = [(7, i) for i in range(200, 230)]
+    ring = [(300, 301), (301, 302), (302, 300), (302, 302), (301, 300)]
+    found = components(spark.createDataFrame(chain + star + ring, "a long, b long")).collect()
+    expected = {i: 100 for i in range(100, 141)} | {i: 7 for i in [7, *range(200, 230)]} | {i: 300 for i in range(300, 303)}
+    assert len(found) == len(expected) and dict(map(tuple, found)) == expected
+    assert components(spark.createDataFrame([(1, 1)], "a long, b long")).count() == 0
