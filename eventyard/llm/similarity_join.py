@@ -81,7 +81,10 @@ def _split(rows: DataFrame, step: int) -> DataFrame:
 
 
 def _propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links members of each bucket to a similar one, such that groups stay connected."""
+    """Links members of each bucket to the smallest one that they are similar to, directly or not.
+
+    Groups then have the same centre in every bucket, which leaves few links to join.
+    """
     for table in whole_groups(batches, "bucket"):
         bucket, rep = table["bucket"].to_numpy(), table["rep"].to_numpy()
         low = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint32).reshape(-1, SIGNATURE)
@@ -125,7 +128,7 @@ def _candidates(reps: DataFrame) -> DataFrame:
         with_signature = reps.select("rep", "signature")
         last = F.lit(step == MAX_STEPS) | (F.col("size") * 2 > F.col("within")) | (F.col("size") <= BUCKET)
         ready = _blocks(met.where(last), "path", "size", "rep", BUCKET, "bucket").select("bucket", "rep").join(with_signature, "rep")
-        links.append(saved(ready.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_propose, "a long, b long"), "links"))
+        links.append(saved(ready.repartition("bucket").sortWithinPartitions("bucket", "rep").mapInArrow(_propose, "a long, b long"), "links"))
         more = met.where(~last)
         if more.isEmpty():
             break
@@ -192,7 +195,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("rep"), "text").join(members.hint("merge"), "rep")
     blocks = _blocks(texts, "component", "size", "rep", BLOCK, "block").select("block", "rep", "copies", "side", "apart", "text")
     exact = saved(
-        blocks.repartition("block").sortWithinPartitions("block").mapInArrow(_exact, "rep long, root long, links long"), "similar"
+        blocks.repartition("block").sortWithinPartitions("block", "rep").mapInArrow(_exact, "rep long, root long, links long"), "similar"
     )
     classes = components(exact.select(F.col("rep").alias("a"), F.col("root").alias("b")))
     links = exact.groupBy("rep").agg(F.sum("links").alias("links"))
