@@ -141,6 +141,36 @@ def apply_changes(
     return closed.unionByName(new_rows), rejected
 
 
+def promote_students(versions: DataFrame, at, partitions: int | None = None) -> DataFrame:
+    """The dimension after every current student below grade 12 moved up a grade at ``at``.
+
+    Only versions that began before ``at`` are closed and followed by a new one, so
+    promoting again at the same instant changes nothing. New surrogate keys follow
+    the order of the old ones.
+    """
+    grade = F.col("grade_level")
+    below_last = grade.isin("K", *[str(g) for g in range(1, 12)])
+    promoted = F.coalesce(
+        F.col("is_current") & (F.col("user_type") == "student") & (F.col("effective_date") < at) & below_last, F.lit(False)
+    )
+    max_sk = versions.select(F.max("user_sk")).first()[0] or 0
+    partitions = partitions or int(versions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    numbered = dense_numbers(versions.where(promoted), ["user_sk"], max_sk, partitions)
+    successor = {
+        "user_sk": F.col("seq"),
+        "grade_level": F.when(grade == "K", "1").otherwise((grade.try_cast("int") + 1).cast("string")),
+        "effective_date": at,
+        "expiration_date": open_end(),
+        "created_at": at,
+        "updated_at": at,
+    }
+    closed = {"expiration_date": at, "updated_at": at, "is_current": F.lit(False)}
+    old = versions.select(
+        *[F.when(promoted, closed[c]).otherwise(F.col(c)).alias(c) if c in closed else F.col(c) for c in USER_COLUMNS]
+    )
+    return old.unionByName(numbered.select(*[successor.get(c, F.col(c)).alias(c) for c in USER_COLUMNS]))
+
+
 def valid_at(versions: DataFrame, instant) -> DataFrame:
     """Versions with ``effective_date <= instant < expiration_date``."""
     return versions.where((F.col("effective_date") <= instant) & (instant < F.col("expiration_date")))

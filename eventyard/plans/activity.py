@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from eventyard.functions.files import delivery_order
 from eventyard.operators.lookups import dimension_lookup
 from eventyard.operators.sequences import with_previous, with_session_number
+from eventyard.operators.validation import event_values, is_loadable, latest_per_key, with_event_checks
 from eventyard.plans.facts import load_facts, with_facts
 from eventyard.plans.reports import KIOSK_USER
 from eventyard.sources.tables import read_table
@@ -520,3 +522,48 @@ def verb_stationary(facts: DataFrame, verbs: DataFrame) -> DataFrame:
 def verb_stationary_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stationary distribution of the verb-to-verb transition chain over known verbs."""
     return verb_stationary(load_facts(spark, tables_dir), read_table(spark, tables_dir, "verb_types"))
+
+
+# ---------------------------------------------------------------- scores
+
+#: Weekly changes closer to zero than this count as none.
+STEADY = 0.000001
+
+
+def student_score_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's mean score per product and its change per week, to find who needs help.
+
+    The change is the slope of the least-squares line over the batch days; it is
+    null when all scores are of one day. Scores outside 0 to 1 do not count.
+    """
+    events = with_event_checks(read_table(spark, tables_dir, "learning_events")).where(is_loadable())
+    rows = event_values(events).withColumn("score", F.col("result.score"))
+    order = delivery_order(F.col("file_name"), F.col("pos"))
+    facts = latest_per_key(rows, ["id", "batch_date"], order, ["user_id", "product", "score"])
+    scored = _known_users(facts).where(F.col("score").between(0, 1))
+    names = _names(read_table(spark, tables_dir, "products"), "product_name")
+    day = F.unix_date(F.col("batch_date").cast("date"))
+    weekly = 7 * F.regr_slope(F.col("score"), day)
+    change = F.when(F.min(day) < F.max(day), F.when(F.abs(weekly) <= STEADY, 0.0).otherwise(weekly))
+    return (
+        scored.join(names, F.col("product") == F.col("_name"), "left_semi")
+        .groupBy("user_id", "product")
+        .agg(rows_counted().alias("scores"), F.avg("score").alias("mean_score"), change.alias("weekly_change"))
+    )
+
+
+STUDENT_SCORE_TRENDS_SQL = with_facts("""
+latest AS (
+  SELECT common.userId AS user_id, common.product AS product, result.score AS score,
+         date_diff('day', DATE '2024-01-01', CAST(batch_day AS DATE)) AS day
+  FROM loadable
+  QUALIFY row_number() OVER (PARTITION BY id, batch_day ORDER BY resend DESC, file_name DESC, pos DESC) = 1),
+trends AS (
+  SELECT user_id, product, count(*) AS scores, avg(score) AS mean_score,
+         CASE WHEN min(day) < max(day) THEN 7 * regr_slope(score, day) END AS change
+  FROM latest
+  WHERE user_id IS NOT NULL AND score BETWEEN 0 AND 1 AND product IN (SELECT product_name FROM products)
+  GROUP BY ALL)
+SELECT user_id, product, scores, mean_score, CASE WHEN abs(change) <= 0.000001 THEN 0 ELSE change END AS weekly_change
+FROM trends
+""")

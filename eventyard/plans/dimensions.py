@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventyard.functions.timestamps import timestamp_literal
-from eventyard.operators.scd2 import apply_changes, classify_changes, integrity_problems, valid_at
+from eventyard.functions.timestamps import open_end, timestamp_literal
+from eventyard.operators.scd2 import apply_changes, classify_changes, dense_numbers, integrity_problems, promote_students, valid_at
+from eventyard.plans.facts import load_facts, with_facts
 from eventyard.schemas import DIM_OBJECT, DIM_PRODUCT, DIM_USER, DIM_VERB, FACT_EVENTS, USER_COLUMNS
 from eventyard.sources.tables import Tables
 from eventyard.sources.warehouse import FACT_TABLE, Warehouse, new_run_id, work_root
@@ -144,12 +145,17 @@ def apply_to_warehouse(wh: Warehouse, changes: DataFrame, run_id: str | None = N
     return wh.read(wh.table_path(USER_DIMENSION), DIM_USER)
 
 
+def load_users_if_absent(wh: Warehouse, t: Tables) -> None:
+    """Fill a new warehouse's user dimension with the given versions."""
+    if not wh.exists(wh.table_path(USER_DIMENSION)):
+        wh.replace_table(t.user_versions.select(*USER_COLUMNS), wh.table_path(USER_DIMENSION))
+
+
 def apply_user_scd2_changes(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Load the user dimension into a warehouse and apply the roster change feed to it."""
     t = Tables(spark, tables_dir)
     wh = Warehouse(spark, root or work_root(spark))
-    if not wh.exists(wh.table_path(USER_DIMENSION)):
-        wh.replace_table(t.user_versions.select(*USER_COLUMNS), wh.table_path(USER_DIMENSION))
+    load_users_if_absent(wh, t)
     return apply_to_warehouse(wh, t.profile_changes)
 
 
@@ -185,3 +191,121 @@ FROM user_versions v LEFT JOIN fc USING (user_id)
 UNION ALL
 SELECT * FROM nv
 """
+
+
+SCHOOL_YEAR_START = "2024-09-01 00:00:00"
+
+
+def roll_over_school_year(
+    spark: SparkSession, tables_dir: str, start: str = SCHOOL_YEAR_START, root: str | None = None
+) -> DataFrame:
+    """Move every current student up one grade in a warehouse's user dimension.
+
+    The new dimension is staged whole before it replaces the old one, and a copy
+    that a stopped run completed is installed first, so no history is lost.
+    """
+    wh = Warehouse(spark, root or work_root(spark))
+    wh.finish_installs(USER_DIMENSION, DIM_USER)
+    load_users_if_absent(wh, Tables(spark, tables_dir))
+    run_id = new_run_id()
+    current = wh.read(wh.table_path(USER_DIMENSION), DIM_USER)
+    wh.replace_table(promote_students(current, timestamp_literal(start)), wh.staging_path(run_id, USER_DIMENSION))
+    wh.install_staged(run_id, USER_DIMENSION, DIM_USER)
+    return wh.read(wh.table_path(USER_DIMENSION), DIM_USER)
+
+
+ROLL_OVER_SCHOOL_YEAR_SQL = """
+WITH marked AS (
+  SELECT *, coalesce(is_current AND user_type = 'student' AND effective_date < TIMESTAMP '2024-09-01 00:00:00'
+                     AND grade_level IN ('K', '1', '2', '3', '4', '5', '6', '7', '8', '9', '10', '11'), false) AS moves
+  FROM user_versions)
+SELECT user_sk, user_id, first_name, last_name, email, user_type, grade_level, school_id, effective_date,
+       CASE WHEN moves THEN TIMESTAMP '2024-09-01 00:00:00' ELSE expiration_date END AS expiration_date,
+       is_current AND NOT moves AS is_current, created_at,
+       CASE WHEN moves THEN TIMESTAMP '2024-09-01 00:00:00' ELSE updated_at END AS updated_at
+FROM marked
+UNION ALL
+SELECT (SELECT max(user_sk) FROM user_versions) + row_number() OVER (ORDER BY user_sk),
+       user_id, first_name, last_name, email, user_type,
+       CASE WHEN grade_level = 'K' THEN '1' ELSE CAST(CAST(grade_level AS INTEGER) + 1 AS VARCHAR) END, school_id,
+       TIMESTAMP '2024-09-01 00:00:00', TIMESTAMP '9999-12-31 23:59:59', true,
+       TIMESTAMP '2024-09-01 00:00:00', TIMESTAMP '2024-09-01 00:00:00'
+FROM marked WHERE moves
+"""
+
+
+# ---------------------------------------------------------------- placeholders
+
+
+def add_placeholders(wh: Warehouse, facts: DataFrame) -> DataFrame:
+    """Append a row to the warehouse's dimensions for each value that only facts have.
+
+    Values are compared without surrounding spaces and in lower case. Returns the
+    appended rows: dimension, name, surrogate_key and first_seen. A stopped run can
+    be repeated: it adds what is still missing.
+    """
+    tables = [(d, table, schema, key, name, d) for d, _, table, schema, key, name, _ in STATIC_DIMENSIONS]
+    tables.append(("user", USER_DIMENSION, DIM_USER, "user_sk", "user_id", "user_id"))
+
+    def plain(column: str):
+        return F.lower(F.trim(F.col(column)))
+
+    known = reduce(
+        DataFrame.unionByName,
+        [
+            wh.read(wh.table_path(table), schema).select(F.lit(d).alias("dimension"), plain(name).alias("name"), F.col(key).alias("key"))
+            for d, table, schema, key, name, _ in tables
+        ],
+    )
+    values = F.explode(F.array(*[F.struct(F.lit(d).alias("dimension"), plain(c).alias("name")) for d, *_, c in tables]))
+    seen = (
+        facts.select(values.alias("v"), "time_stamp").select("v.*", "time_stamp").where("name <> ''")
+        .groupBy("dimension", "name").agg(F.min("time_stamp").alias("first_seen"))
+    )
+    last_keys = {r["dimension"]: r["last"] for r in known.groupBy("dimension").agg(F.max("key").alias("last")).collect()}
+    missing = seen.join(known, ["dimension", "name"], "left_anti")
+    partitions = int(wh.spark.conf.get("spark.sql.shuffle.partitions"))
+    numbered = dense_numbers(missing, ["dimension", "name"], 0, partitions)
+    before = numbered.groupBy("dimension").agg((F.min("seq") - 1).alias("before"))
+    last = F.coalesce(*[F.when(F.col("dimension") == d, F.lit(k or 0)) for d, k in last_keys.items()], F.lit(0))
+    added = numbered.join(before, "dimension").select(
+        "dimension", "name", (last + F.col("seq") - F.col("before")).cast("long").alias("surrogate_key"), "first_seen"
+    ).checkpoint()
+    for d, table, schema, key, name, _ in tables:
+        row = {key: F.col("surrogate_key"), name: F.col("name")}
+        if d == "user":
+            row |= {"effective_date": F.col("first_seen"), "expiration_date": open_end(), "is_current": F.lit(True)}
+        rows = added.where(F.col("dimension") == d)
+        wh.append(rows.select(*[row.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields]), wh.table_path(table))
+    return added
+
+
+def add_missing_dimension_rows(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Give each product, verb, object and user without a dimension row a placeholder, so that every fact finds keys."""
+    t = Tables(spark, tables_dir)
+    wh = Warehouse(spark, root or work_root(spark))
+    if not all(wh.exists(wh.table_path(table)) for _, _, table, *_ in STATIC_DIMENSIONS):
+        build_static(wh, t)
+    load_users_if_absent(wh, t)
+    return add_placeholders(wh, load_facts(spark, tables_dir))
+
+
+ADD_MISSING_DIMENSION_ROWS_SQL = with_facts("""
+seen AS (
+  SELECT dimension, lower(trim(value)) AS name, min(time_stamp) AS first_seen
+  FROM (SELECT 'product' AS dimension, product AS value, time_stamp FROM facts
+        UNION ALL SELECT 'verb', verb, time_stamp FROM facts
+        UNION ALL SELECT 'object', object, time_stamp FROM facts
+        UNION ALL SELECT 'user', user_id, time_stamp FROM facts)
+  WHERE trim(value) <> '' GROUP BY ALL),
+known AS (
+  SELECT 'product' AS dimension, lower(trim(product_name)) AS name, product_sk AS sk FROM products
+  UNION ALL SELECT 'verb', lower(trim(verb)), verb_sk FROM verb_types
+  UNION ALL SELECT 'object', lower(trim(object_type)), object_sk FROM object_types
+  UNION ALL SELECT 'user', lower(trim(user_id)), user_sk FROM user_versions)
+SELECT dimension, name,
+       coalesce((SELECT max(sk) FROM known k WHERE k.dimension = s.dimension), 0)
+         + row_number() OVER (PARTITION BY dimension ORDER BY name) AS surrogate_key,
+       first_seen
+FROM seen s WHERE NOT EXISTS (SELECT 1 FROM known k WHERE k.dimension = s.dimension AND k.name = s.name)
+""")

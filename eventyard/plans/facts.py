@@ -16,7 +16,7 @@ from eventyard.sources.tables import read_table
 # tests). Same rules as ``facts_from_events``.
 FACTS_CTE_SQL = r"""
 checked AS (
-  SELECT id, common, file_name, pos,
+  SELECT id, common, result, file_name, pos,
          split_part(file_name, '_', 1) AS batch_day,
          CASE WHEN regexp_full_match(common."timestamp",
                    '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{1,6}')

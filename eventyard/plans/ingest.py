@@ -383,41 +383,6 @@ def read_facts_for_run_job(spark: SparkSession, tables_dir: str, root: str | Non
     return read_facts_for_run(wh, run_id)
 
 
-def discard_failed_run(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Show that a failing staging run removes only its own output.
-
-    One run publishes the first day; a second run stages the next day and
-    is kept; a third run fails while staging. Output: one row per run with
-    its role and whether its staging folder still exists, plus the published
-    row count of the first day.
-    """
-    t = Tables(spark, tables_dir)
-    wh = Warehouse(spark, root or work_root(spark))
-    events = t.learning_events
-    days = sorted(r[0] for r in events.select(batch_day(F.col("file_name"))).distinct().collect())
-    first, second = days[0], days[min(1, len(days) - 1)]
-    ingest_delivered(wh, events, t.delivery_manifest, only_days=[first])
-    kept_run = new_run_id()
-    land_events(wh, events.where(batch_day(F.col("file_name")) == second), now_utc(), on_date_only=True)
-    stage_days(wh, kept_run, [second], now_utc())
-    failed_run = new_run_id()
-    failing_source = landed_facts(wh, [second]).withColumn(
-        "time_stamp", F.raise_error(F.lit("simulated failure while staging")).cast("timestamp_ntz")
-    )
-    error = None
-    try:
-        stage_days(wh, failed_run, [second], now_utc(), source=failing_source)
-    except Exception as exc:
-        error = type(exc).__name__
-    published = wh.read_facts().where(F.col("batch_date") == first).count()
-    rows = [
-        ("kept", kept_run, wh.exists(wh.run_path(kept_run)), None, published),
-        ("failed", failed_run, wh.exists(wh.run_path(failed_run)), error, published),
-    ]
-    schema = "role string, run_id string, staging_exists boolean, error string, published_rows_first_day long"
-    return spark.createDataFrame(rows, schema)
-
-
 def flatten_event_structs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivered elements with every struct leaf as a column named by its ``_``-joined path."""
     from eventyard.operators.landing import flatten_structs
