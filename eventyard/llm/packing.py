@@ -118,7 +118,8 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 0, size: int = SEQUENCE_
         rest = packed.where(F.col("used") < size - SLACK)
         pieces, round_no = rest.count(), round_no + 1
         fewer = max(-(-tasks // FAN_IN), -(-pieces // TASK_PIECES))
-        packed = saved(rest.repartition(fewer, "sequence_id").mapInArrow(merge(round_no), PIECES), "packing")
+        met = F.pmod(F.xxhash64("sequence_id"), F.lit(fewer))  # so many groups meet, also if Spark makes more partitions
+        packed = saved(rest.repartition(fewer, met).mapInArrow(merge(round_no), PIECES), "packing")
         if fewer >= tasks:  # tasks are as large as they may be
             break
         tasks = fewer
