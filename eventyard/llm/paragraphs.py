@@ -1,9 +1,16 @@
-"""Finds passages that repeat across documents, by MinHash bands of their paragraphs.
+"""Finds passages that repeat across documents, by MinHash bands of their paragraphs and by equal runs of words.
 
 A paragraph is a line of at least eight words. Equal paragraphs are joined first;
 different ones that share a band of minimum hashes are then compared exactly.
-Components of similar paragraphs are classes. Neighbouring repeated paragraphs of
-a document form a passage, which counts from fifty words on.
+Components of similar paragraphs are classes.
+
+Passages also start or end within a line, or consist of short lines. So every run
+of 25 words that another document has counts as repeated, wherever its lines
+break. To find them, the text itself chooses one anchor for each run; only runs
+whose anchor occurs in several documents are compared.
+
+Neighbouring repeated words of a document form a passage, which counts from fifty
+words on.
 """
 
 from __future__ import annotations
@@ -11,10 +18,11 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from eventyard.llm.tables import components, saved
 from eventyard.llm.words import Words, minhashes, mix, shingles, slices, text_bytes, words_of
@@ -22,8 +30,10 @@ from eventyard.llm.words import Words, minhashes, mix, shingles, slices, text_by
 SIMILARITY = 0.8
 PARAGRAPH_WORDS = 8
 PASSAGE_WORDS = 50
-#: Of a passage's words; the others are in short lines between repeated paragraphs.
-REPEATED_SHARE = 0.8
+#: Repeated words of a passage in every so many; the others are in short lines or changed.
+REPEATED, OF_WORDS = 4, 5
+#: Words in a row that count as repeated if another document has them, and those of an anchor.
+RUN_WORDS, ANCHOR_WORDS = 25, 8
 #: Pairs at the threshold share one of 8 bands of 3 hashes with a probability of 0.995.
 BANDS, BAND_ROWS = 8, 3
 
@@ -39,8 +49,13 @@ def _lines(column: pa.Array) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]
     return words, row[new], line[new], np.append(new, len(row))
 
 
+def _versions(docs: DataFrame) -> DataFrame:
+    """doc_id, version (tells different texts under one id apart) and text."""
+    return docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text").where("doc_id is not null")
+
+
 def _paragraphs(docs: DataFrame) -> DataFrame:
-    """Every line with words: doc_id, line, n_words; from eight words on also key (a hash of its words) and bands."""
+    """Every line with words: doc_id, version, line, n_words; from eight words on also key (a hash of its words) and bands."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -59,12 +74,11 @@ def _paragraphs(docs: DataFrame) -> DataFrame:
             at = np.concatenate([[0], np.cumsum(np.where(short, 0, BANDS))]).astype(np.int32)
             bands = pa.ListArray.from_arrays(pa.array(at), pa.array(band.ravel().view(np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].take(pa.array(row)), pa.array(line), pa.array(n), pa.array(key.view(np.int64), mask=short), bands],
-                ["doc_id", "line", "n_words", "key", "bands"],
+                [*(batch[c].take(pa.array(row)) for c in ("doc_id", "version")), pa.array(line), pa.array(n), pa.array(key.view(np.int64), mask=short), bands],
+                ["doc_id", "version", "line", "n_words", "key", "bands"],
             )
 
-    rows = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
-    return rows.mapInArrow(compute, "doc_id long, line long, n_words long, key long, bands array<long>")
+    return _versions(docs).mapInArrow(compute, "doc_id long, version long, line long, n_words long, key long, bands array<long>")
 
 
 def _shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -115,33 +129,212 @@ def _classes(docs: DataFrame, paragraphs: DataFrame) -> DataFrame:
     return joined.select("key", "class").join(span.select("class", "keeper"), "class")
 
 
+def _rolled(words: np.ndarray, size: int) -> np.ndarray:
+    """A hash of the ``size`` words from each word on."""
+    out = np.zeros(len(words), np.uint64)
+    for j in range(min(size, len(words))):
+        out[: len(out) - j] = out[: len(out) - j] * np.uint64(0x9E3779B97F4A7C15) + words[j:]
+    return mix(out)
+
+
+def _anchors(docs: DataFrame) -> DataFrame:
+    """A row per anchor: doc_id, version, place and n_runs (first of its runs and their number), anchor and around (hashes of it and of all its runs)."""
+
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            words = words_of(*text_bytes(batch["text"]))
+            if len(words.hash) < RUN_WORDS:
+                continue
+            row = np.repeat(np.arange(batch.num_rows), np.diff(words.first))
+            low = _rolled(words.hash, ANCHOR_WORDS)
+            at = np.lib.stride_tricks.sliding_window_view(low, RUN_WORDS - ANCHOR_WORDS + 1).argmin(1)
+            run = np.flatnonzero(np.arange(len(at)) + RUN_WORDS <= words.first[row[: len(at)] + 1])
+            if not len(run):
+                continue
+            at = at[run] + run
+            new = np.flatnonzero(np.append(True, at[1:] != at[:-1]))
+            n = np.diff(np.append(new, len(run)))
+            number = (np.arange(len(run)) - np.repeat(new, n)).astype(np.uint64)
+            around = np.add.reduceat(mix(_rolled(words.hash, RUN_WORDS)[run] + number), new)
+            first = run[new]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    *(batch[c].take(pa.array(row[first])) for c in ("doc_id", "version")), pa.array(first - words.first[row[first]]), pa.array(n),
+                    pa.array(low[at[new]].view(np.int64)), pa.array(around.view(np.int64)),
+                ],
+                ["doc_id", "version", "place", "n_runs", "anchor", "around"],
+            )
+
+    return _versions(docs).mapInArrow(compute, "doc_id long, version long, place long, n_runs long, anchor long, around long")
+
+
+def _runs(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """around, number, run (a hash of its words), doc_id and last of all runs of the anchors ``wanted``."""
+
+    def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            words = words_of(*text_bytes(batch["text"]))
+            rolled, places = _rolled(words.hash, RUN_WORDS), batch["places"]
+            row = np.repeat(np.arange(batch.num_rows), pc.list_value_length(places).to_numpy())
+            place, n, around, last = (x.to_numpy() for x in places.flatten().flatten())
+            which = np.repeat(np.arange(len(n)), n)
+            number = np.arange(len(which)) - np.repeat(np.cumsum(n) - n, n)
+            run = rolled[words.first[row[which]] + place[which] + number]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(around[which]), pa.array(number), pa.array(run.view(np.int64)), batch["doc_id"].take(pa.array(row[which])), pa.array(last[which])],
+                ["around", "number", "run", "doc_id", "last"],
+            )
+
+    places = wanted.groupBy("doc_id", "version").agg(F.collect_list(F.struct("place", "n_runs", "around", "last")).alias("places"))
+    texts = _versions(docs).join(places.hint("merge"), ["doc_id", "version"]).select("doc_id", "text", "places")
+    return texts.mapInArrow(compute, "around long, number long, run long, doc_id long, last long")
+
+
+def _repeated_runs(docs: DataFrame) -> DataFrame:
+    """doc_id, version, place, anchor, repeated and extra: which runs from ``place`` on (as bits) other documents have, and ones with a smaller doc_id."""
+    anchors = saved(_anchors(docs), "anchors")
+    # Anchors with equal surroundings have equal runs, so that one of them stands for all.
+    distinct = saved(
+        anchors.groupBy("anchor", "around").agg(F.min(F.struct("doc_id", "version", "place", "n_runs")).alias("at"), F.max("doc_id").alias("last")), "anchors"
+    )
+    several = distinct.groupBy("anchor").agg(F.min("at.doc_id").alias("a"), F.max("last").alias("b")).where("a <> b").select("anchor")
+    wanted = distinct.join(saved(several, "anchors").hint("merge"), "anchor").select("around", "at.*", "last")
+    runs = saved(_runs(docs, wanted), "runs")
+    keepers = runs.groupBy("run").agg(F.min("doc_id").alias("keeper"), F.max("last").alias("latest")).where("keeper <> latest").select("run", "keeper")
+    found = runs.join(saved(keepers, "runs").hint("merge"), "run").groupBy("around").agg(F.collect_set(F.struct("number", "keeper")).alias("runs"))
+
+    def bits(which) -> F.Column:
+        return F.aggregate(F.filter("runs", which), F.lit(0).cast("long"), lambda sum_, x: sum_.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), x["number"].cast("int"))))
+
+    return anchors.join(saved(found, "runs").hint("merge"), "around").select(
+        "doc_id", "version", "place", "anchor", bits(lambda x: F.lit(True)).alias("repeated"), bits(lambda x: x["keeper"] < F.col("doc_id")).alias("extra")
+    )
+
+
+def _covered(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Which of ``n`` words lie in a range ``a[i]`` to ``b[i]``."""
+    return np.cumsum(np.bincount(a, minlength=n + 1) - np.bincount(b, minlength=n + 1))[:n] > 0
+
+
+def _stretches(start: np.ndarray, end: np.ndarray, so_far: np.ndarray) -> list[tuple[int, int]]:
+    """Joins repeated ranges of words into the longest stretches that are long enough and of which enough is repeated."""
+    opens, closes = (OF_WORDS * so_far[x] - REPEATED * x for x in (start, end))
+    best = np.maximum.accumulate(closes[::-1])[::-1]
+    until = end[np.searchsorted(-best, -opens, "right") - 1]
+    out: list[tuple[int, int]] = []
+    for a, b in zip(start.tolist(), until.tolist()):
+        if b - a >= PASSAGE_WORDS:
+            if out and a <= out[-1][1]:
+                out[-1] = (out[-1][0], max(b, out[-1][1]))
+            else:
+                out.append((a, b))
+    return out
+
+
+def _join_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Passages of documents from their lines and repeated runs."""
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        per_doc = pc.list_value_length(batch["lines"]).to_numpy()
+        line, size, group, again = (pc.fill_null(x, 0).to_numpy() for x in batch["lines"].flatten().flatten())
+        similar = batch["lines"].flatten().field("class").is_valid().to_numpy(zero_copy_only=False)
+        until = np.cumsum(size)
+        since, total = until - size, int(until[-1])
+        doc = np.repeat(np.arange(batch.num_rows), per_doc)
+        base = since[np.cumsum(per_doc) - per_doc]
+        place, anchor, repeated, extra = (x.to_numpy() for x in batch["runs"].flatten().flatten())
+        place = place + np.repeat(base, pc.list_value_length(batch["runs"]).to_numpy())
+        ranges = []
+        for lines, bits in ((similar, repeated), (again > 0, extra)):
+            which, number = np.nonzero(bits[:, None] >> np.arange(RUN_WORDS) & 1)
+            a = place[which] + number
+            ranges.append((_covered(total, np.append(since[lines], a), np.append(until[lines], a + RUN_WORDS)), which, a))
+        (marked, which, at), (known, *_) = ranges
+        # A few short lines between paragraphs that go stay.
+        short = size < PARAGRAPH_WORDS
+        edge = np.flatnonzero(np.concatenate([[True], (short[1:] != short[:-1]) | (doc[1:] != doc[:-1]), [True]]))
+        for i, j in zip(edge[:-1], edge[1:]):
+            if short[i] and 0 < i and j < len(line) and doc[i - 1] == doc[j] and again[i - 1] and again[j] and since[j] - since[i] < RUN_WORDS:
+                known[since[i] : since[j]] = False
+        order = np.argsort(at, kind="stable")
+        at, which = at[order], which[order]
+        of_line = np.repeat(np.arange(len(line)), size)
+        start = np.flatnonzero(np.append(True, (marked[1:] != marked[:-1]) | (of_line[1:] != of_line[:-1])))
+        end = np.append(start[1:], total)
+        # Many other words in one line end a passage; short lines and changed words go on with it.
+        part = np.cumsum(~marked[start] & (end - start >= PARAGRAPH_WORDS))
+        of_doc, keep = doc[of_line[start]], marked[start]
+        start, end, part, of_doc = start[keep], end[keep], part[keep], of_doc[keep]
+        so_far = np.concatenate([[0], np.cumsum(marked)])
+        cuts = np.flatnonzero(np.concatenate([[True], (part[1:] != part[:-1]) | (of_doc[1:] != of_doc[:-1]), [True]])) if len(start) else []
+        found = []
+        for i, j in zip(cuts[:-1], cuts[1:]):
+            if end[j - 1] - start[i] < PASSAGE_WORDS:
+                continue
+            for a, b in _stretches(start[i:j], end[i:j], so_far):
+                d, first, last = int(of_doc[i]), int(of_line[a]), int(of_line[b - 1])
+                inside = slice(first, last + 1)
+                changes = np.flatnonzero(np.diff(np.concatenate([[False], known[a:b], [False]]))) + a - base[d]
+                whole = [k for k in range(first, last + 1) if known[since[k] : until[k]].all()]
+                anchors = anchor[which[np.searchsorted(at, a) : np.searchsorted(at, b)]]
+                found.append({
+                    "doc_id": batch["doc_id"][d].as_py(), "version": batch["version"][d].as_py(), "first_line": int(line[first]), "last_line": int(line[last]),
+                    "first_word": int(a - base[d]), "last_word": int(b - 1 - base[d]), "n_words": b - a,
+                    "class_ids": np.unique(np.append(group[inside][similar[inside]], anchors)).tolist(), "extra_lines": line[whole].tolist(),
+                    "extra_words": [{"first": x, "last": y - 1} for x, y in changes.reshape(-1, 2).tolist()],
+                })
+        if found:
+            yield pa.RecordBatch.from_pylist(found, _PASSAGES)
+
+
+_PASSAGES = pa.schema([
+    *((c, pa.int64()) for c in ("doc_id", "version", "first_line", "last_line", "first_word", "last_word", "n_words")),
+    *((c, pa.list_(pa.int64())) for c in ("class_ids", "extra_lines")), ("extra_words", pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))),
+])
+
+
+def _passages(docs: DataFrame) -> DataFrame:
+    paragraphs = saved(_paragraphs(docs), "lines")
+    lines = paragraphs.drop("bands").join(_classes(docs, paragraphs), "key", "left")
+    again = F.coalesce((F.col("keeper") < F.col("doc_id")).cast("long"), F.lit(0).cast("long"))
+    lines = lines.select("doc_id", "version", F.struct("line", "n_words", "class", again.alias("again")).alias("in_line"))
+    runs = _repeated_runs(docs).select("doc_id", "version", F.struct("place", "anchor", "repeated", "extra").alias("run"))
+    grouped = lines.unionByName(runs, allowMissingColumns=True).groupBy("doc_id", "version").agg(
+        F.array_sort(F.collect_set("in_line")).alias("lines"), F.collect_set("run").alias("runs"), F.count("in_line.class").alias("similar")
+    )
+    schema = "doc_id long, version long, first_line long, last_line long, first_word long, last_word long, n_words long, class_ids array<long>, extra_lines array<long>, extra_words array<struct<first: long, last: long>>"
+    return grouped.where((F.col("similar") > 0) | (F.size("runs") > 0)).drop("similar").mapInArrow(_join_repeats, schema)
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Passages of at least fifty words in ``docs`` (doc_id, text) that other documents have, too.
 
-    Returns a row per passage: doc_id, first_line, last_line (from 0), n_words,
-    class_ids (of its paragraphs) and extra_lines: the lines that a document with a
-    smaller doc_id has already. Short lines within a passage belong to it. Rows
-    without doc_id are left out; repeated rows of one doc_id count as one document.
+    Returns a row per passage: doc_id, first_line, last_line, first_word and
+    last_word (from 0), n_words, class_ids (of its paragraphs and of the anchors of
+    its runs), and extra_lines and extra_words: the whole lines and the ranges of
+    words that a document with a smaller doc_id has already. Short lines and single
+    changed words within a passage belong to it; fewer than 25 words in short lines
+    between two paragraphs are not listed as extra. Rows without doc_id are left out;
+    repeated rows of one doc_id count as one document.
     """
-    paragraphs = saved(_paragraphs(docs), "lines")
-    marked = paragraphs.drop("bands").join(_classes(docs, paragraphs), "key", "left")
-    in_document = Window.partitionBy("doc_id").orderBy("line")
-    # A long line without a class ends a passage; short lines go on with it.
-    breaks = F.sum(F.when(F.col("class").isNull() & F.col("key").isNotNull(), 1).otherwise(0)).over(in_document)
-    words_so_far = F.sum("n_words").over(in_document)
-    repeated = F.col("class").isNotNull()
-    runs = (
-        marked.join(marked.where(repeated).select("doc_id").distinct(), "doc_id", "left_semi")
-        .withColumn("run", breaks).withColumn("until", words_so_far).groupBy("doc_id", "run").agg(
-            F.min(F.when(repeated, F.col("line"))).alias("first_line"), F.max(F.when(repeated, F.col("line"))).alias("last_line"),
-            (F.max(F.when(repeated, F.col("until"))) - F.min(F.when(repeated, F.col("until") - F.col("n_words")))).alias("n_words"),
-            F.sum(F.when(repeated, F.col("n_words"))).alias("repeated_words"),
-            F.collect_set("class").alias("class_ids"),
-            F.sort_array(F.collect_set(F.when(F.col("keeper") < F.col("doc_id"), F.col("line")))).alias("extra_lines"),
-        )
-    )
-    mostly = F.col("repeated_words") >= REPEATED_SHARE * F.col("n_words")
-    return runs.where(mostly & (F.col("n_words") >= PASSAGE_WORDS)).drop("run", "repeated_words")
+    return _passages(docs).drop("version")
+
+
+def _without_words(text: str, extra: np.ndarray) -> str:
+    """``text`` without the words from ``extra[i, 0]`` to ``extra[i, 1]``, and without lines of which nothing is left."""
+    words, _, line, first = _lines(pa.array([text]))
+    raw = text.encode()
+    gone = _covered(len(words.hash), extra[:, 0], extra[:, 1] + 1)
+    out = raw.split(b"\n")
+    begins = np.cumsum([0, *(len(x) + 1 for x in out)])
+    for number, a, b in zip(line.tolist(), first[:-1].tolist(), first[1:].tolist()):
+        if not gone[a:b].any():
+            continue
+        kept = np.flatnonzero(np.diff(np.concatenate([[False], ~gone[a:b], [False]]))).reshape(-1, 2) + a
+        parts = [raw[begins[number] if x == a else words.start[x] : begins[number + 1] - 1 if y == b else words.end[y - 1]] for x, y in kept]
+        out[number] = b" ".join(parts) if parts else None
+    return b"\n".join(x for x in out if x is not None).decode()
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
@@ -150,10 +343,15 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     Documents of which nothing is left go; all columns stay, and ``n_chars``, if
     there is one, is counted anew. Rows without doc_id stay as they are.
     """
-    lines = repeated_passages(docs).groupBy(F.col("doc_id").alias("_id")).agg(F.flatten(F.collect_list("extra_lines")).alias("_lines")).where(F.size("_lines") > 0)
-    kept = F.concat_ws("\n", F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_lines", i.cast("long"))))
-    joined = docs.join(lines.hint("merge"), F.col("doc_id") == F.col("_id"), "left")
-    out = joined.withColumn("text", F.when(F.col("_id").isNull(), F.col("text")).otherwise(kept))
+
+    @F.pandas_udf("string")
+    def shortened(texts: pd.Series, extra: pd.Series) -> pd.Series:
+        return pd.Series([t if x is None else _without_words(t, np.asarray(x, np.int64).reshape(-1, 2)) for t, x in zip(texts, extra)], dtype=object)
+
+    ends = F.flatten(F.transform("extra_words", lambda x: F.array(x["first"], x["last"])))
+    extra = _passages(docs).groupBy(F.col("doc_id").alias("_id"), F.col("version").alias("_version")).agg(F.flatten(F.collect_list(ends)).alias("_extra")).where(F.size("_extra") > 0)
+    same = (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_version"))
+    out = docs.join(extra.hint("merge"), same, "left").withColumn("text", shortened("text", "_extra"))
     out = out.where(F.col("_id").isNull() | (F.trim("text") != ""))
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.when(F.col("_id").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("long")))

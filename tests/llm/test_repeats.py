@@ -74,6 +74,22 @@ def test_passages_stay_in_the_first_document_only(spark):
     assert all(clean[i] == t for i, t in enumerate(texts) if i > 2)
 
 
+def test_passages_start_and_end_within_lines(spark):
+    rng = random.Random(8)
+    parts = [words(rng, 50) for _ in range(3)]
+    short = "\n".join(" ".join(parts[1][i : i + 5]) for i in range(0, 50, 5))
+    changed = [*parts[2][:25], "other", *parts[2][25:]]
+    own = [" ".join(words(rng, 33)) for _ in range(12)]
+    shared = [" ".join(p) for p in parts]
+    texts = [f"{own[2 * i]} {p} {own[2 * i + 1]}" for i, p in enumerate([shared[0], shared[0], shared[1], short, shared[2], " ".join(changed)])]
+    docs = frame(spark, texts)
+    found = {(r.doc_id, r.first_word, r.last_word, r.n_words) for r in paragraphs.repeated_passages(docs).collect()}
+    assert found == {(i, 33, 82, 50) for i in range(5)} | {(5, 33, 83, 51)}
+    clean = {r.doc_id: r.text for r in paragraphs.without_repeats(docs).collect()}
+    assert all(clean[i] == texts[i] for i in (0, 2, 4))
+    assert clean[1] == f"{own[2]} {own[3]}" and clean[3] == f"{own[6]}\n{own[7]}" and clean[5] == f"{own[10]} other {own[11]}"
+
+
 def test_changed_numbers_and_names_are_found_if_consistent(spark):
     item = "When the old train with Maria left the town it had 12 red cars and later Maria saw 12 more on the hill."
     same = item.replace("12", "37").replace("Maria", "Peter")
