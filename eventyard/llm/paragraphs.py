@@ -1,7 +1,7 @@
 """Finds passages that repeat across documents, by MinHash bands of their paragraphs and by equal runs of words.
 
 A paragraph is a line of at least eight words. Equal paragraphs are joined first;
-different ones that share a band of minimum hashes are then compared exactly.
+all different ones that share a band of minimum hashes are then compared exactly.
 Components of similar paragraphs are classes.
 
 Passages also start or end within a line, or consist of short lines. So every run
@@ -24,6 +24,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventyard.llm.groups import roots, whole_groups
+from eventyard.llm.similarity_join import BLOCK, _blocks
 from eventyard.llm.tables import components, saved
 from eventyard.llm.words import Words, minhashes, mix, shingles, slices, text_bytes, words_of
 
@@ -82,7 +84,7 @@ def _paragraphs(docs: DataFrame) -> DataFrame:
 
 
 def _shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """key and the set of shingles of the paragraphs ``wanted`` (key, doc_id, line)."""
+    """key and the set of shingles of the paragraphs ``wanted`` (key, doc_id, version, line)."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -98,30 +100,58 @@ def _shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
                         sets.append(np.unique(values[at[i] : at[i + 1]]).view(np.int64))
             yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(sets, pa.list_(pa.int64()))], ["key", "grams"])
 
-    places = wanted.groupBy(F.col("doc_id").alias("id")).agg(F.collect_list(F.struct("key", "line")).alias("places"))
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(places.hint("merge"), "id").select("text", "places")
+    places = wanted.groupBy("doc_id", "version").agg(F.collect_list(F.struct("key", "line")).alias("places"))
+    texts = _versions(docs).join(places.hint("merge"), ["doc_id", "version"]).select("text", "places")
     return texts.mapInArrow(compute, "key long, grams array<long>").dropDuplicates(["key"])
 
 
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links each member of a block to the smallest one that it is similar to, directly or not; compares all pairs."""
+    for table in whole_groups(batches, "block"):
+        block, key, side, apart = (table[c].to_numpy() for c in ("block", "key", "side", "apart"))
+        grams = table["grams"].combine_chunks()
+        sizes = pc.list_value_length(grams).to_numpy().astype(np.int64)
+        values, first = grams.flatten().to_numpy(), np.concatenate([[0], np.cumsum(sizes)])
+        starts = np.flatnonzero(np.concatenate([[True], block[1:] != block[:-1], [True]]))
+        found = []
+        for i, j in zip(starts[:-1], starts[1:]):
+            if j - i < 2:
+                continue
+            known, token = np.unique(values[first[i] : first[j]], return_inverse=True)
+            member, shared = np.repeat(np.arange(j - i), sizes[i:j]), np.zeros((j - i, j - i), np.float32)
+            width = max(1, (8 << 20) // int(j - i))
+            for low in range(0, len(known), width):
+                part = (token >= low) & (token < low + width)
+                has = np.zeros((j - i, min(width, len(known) - low)), np.float32)
+                has[member[part], token[part] - low] = 1
+                shared += has @ has.T
+            linked = shared >= SIMILARITY * (sizes[i:j, None] + sizes[None, i:j] - shared) - 1e-6
+            if apart[i]:
+                linked &= side[i:j, None] != side[None, i:j]
+            root = roots(int(j - i), *np.nonzero(linked))
+            moved = np.flatnonzero(root != np.arange(j - i))
+            found.append((key[i + moved], key[i + root[moved]]))
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], ["a", "b"])
+
+
 def _classes(docs: DataFrame, paragraphs: DataFrame) -> DataFrame:
     """key, class, keeper: paragraphs that occur, alike, in several documents; the keeper is the smallest doc_id."""
     distinct = saved(
         paragraphs.where("key is not null").groupBy("key")
-        .agg(F.min(F.struct("doc_id", "line")).alias("at"), F.max("doc_id").alias("last"), F.first("bands").alias("bands")),
+        .agg(F.min(F.struct("doc_id", "version", "line")).alias("at"), F.max("doc_id").alias("last"), F.first("bands").alias("bands")),
         "paragraphs",
     )
-    banded = distinct.select("key", F.explode("bands").alias("band"))
-    ends = banded.groupBy("band").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low <> high")
-    met = banded.join(ends, "band").select("key", F.explode(F.array("low", "high")).alias("other")).where("key <> other")
-    pairs = saved(met.select(F.least("key", "other").alias("a"), F.greatest("key", "other").alias("b")).distinct(), "pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct().join(distinct, "key").select("key", "at.doc_id", "at.line")
+    banded = saved(distinct.select("key", F.explode("bands").alias("band")).distinct(), "bands")
+    sizes = banded.groupBy("band").agg(F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64("key")).alias("members")).where("size > 1")
+    # Bands with the same members need to be compared only once.
+    sizes = saved(sizes.groupBy("members", "size").agg(F.min("band").alias("band")).select("band", "size"), "bands")
+    met = saved(banded.join(sizes.hint("merge"), "band"), "bands")
+    wanted = met.select("key").distinct().join(distinct, "key").select("key", "at.doc_id", "at.version", "at.line")
     sets = saved(_shingle_sets(docs, wanted), "sets")
-    shared = F.size(F.array_intersect("grams_a", "grams_b"))
-    alike = (
-        pairs.join(sets.select(F.col("key").alias("a"), F.col("grams").alias("grams_a")), "a")
-        .join(sets.select(F.col("key").alias("b"), F.col("grams").alias("grams_b")), "b")
-        .where(shared >= SIMILARITY * (F.size("grams_a") + F.size("grams_b") - shared) - 1e-9).select("a", "b")
-    )
+    blocks = _blocks(met, "band", "size", "key", BLOCK, "block").select("block", "key", "side", "apart")
+    blocks = saved(blocks, "blocks").join(sets.hint("merge"), "key").repartition("block").sortWithinPartitions("block", "key")
+    alike = blocks.mapInArrow(_compare, "a long, b long")
     groups = components(alike)
     joined = distinct.select("key", F.col("at.doc_id").alias("first"), "last").join(groups.withColumnRenamed("node", "key"), "key", "left")
     joined = joined.withColumn("class", F.coalesce("component", "key")).drop("component")

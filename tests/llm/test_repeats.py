@@ -74,6 +74,15 @@ def test_passages_stay_in_the_first_document_only(spark):
     assert all(clean[i] == t for i, t in enumerate(texts) if i > 2)
 
 
+def test_all_similar_paragraphs_are_in_one_class(spark):
+    rng = random.Random(9)
+    base = words(rng, 60)
+    texts = [" ".join(base), *(" ".join([*base[:i], f"changed{k}", *base[i + 1 :]]) for k in range(10) for i in range(5, 55))]
+    docs = paragraphs.saved(frame(spark, texts), "texts")
+    classes = paragraphs._classes(docs, paragraphs.saved(paragraphs._paragraphs(docs), "lines")).collect()
+    assert len(classes) == len(texts) and len({r["class"] for r in classes}) == 1 and {r.keeper for r in classes} == {0}
+
+
 def test_passages_start_and_end_within_lines(spark):
     rng = random.Random(8)
     parts = [words(rng, 50) for _ in range(3)]
