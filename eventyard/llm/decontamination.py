@@ -2,13 +2,15 @@
 
 Texts become templates: a number, name or unit is a placeholder of its type and
 every other word stays as it is, in lower case and without punctuation. Windows of
-a question's template are looked up in each document. A match counts only if each
-value of the question stands for one value in the document throughout, and the
-other way round, as it does when somebody fills in other values.
+a question's template are looked up in each document. Each value of the question
+must stand for one value in the document, as it does when somebody fills in other
+values; two names or units cannot become one, but two numbers can. A value that
+breaks this ends a match, and what is before or after it counts if it is long enough.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -86,10 +88,19 @@ def templates(column: pa.Array) -> Templates:
     return Templates(words.first, words.hash, slot, mix(window), (left >= WINDOW_WORDS) & (count >= LITERAL_WORDS))
 
 
-def _consistent(a: np.ndarray, b: np.ndarray, kind: np.ndarray) -> bool:
-    """Whether each value of ``a`` always meets the same value of ``b``, and the other way round."""
-    pairs = set(zip(kind.tolist(), a.tolist(), b.tolist()))
-    return len(pairs) == len({p[:2] for p in pairs}) == len({(p[0], p[2]) for p in pairs})
+def _usual(a: list, b: list) -> np.ndarray:
+    """Where ``b`` has the value that it has most often beside that of ``a``; of equally frequent ones the same value, then the first."""
+    best: dict = {}
+    for (x, y), n in Counter(zip(a, b)).items():
+        if x not in best or (n, x == y) > best[x][0]:
+            best[x] = ((n, x == y), y)
+    return np.array([best[x][1] == y for x, y in zip(a, b)], bool)
+
+
+def _consistent(a: np.ndarray, b: np.ndarray, kind: np.ndarray) -> np.ndarray:
+    """Which values of ``b`` stand for those of ``a`` as elsewhere and, but for numbers, for no others."""
+    old, new = (list(zip(kind.tolist(), x.tolist())) for x in (a, b))
+    return _usual(old, new) & ((kind == NUMBER) | _usual(new, old))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -153,9 +164,11 @@ def _aligned(doc: Templates, item: Templates, hit: np.ndarray, which: np.ndarray
         size = int(item.first[number[a] + 1] - item.first[number[a]])
         if len(covered) < min(MATCHED_WORDS, MATCHED_SHARE * size):
             continue
-        slots = item.slot[covered] > 0
+        slots = np.flatnonzero(item.slot[covered])
         old, new = item.word[covered][slots], doc.word[there][slots]
-        if _consistent(old, new, item.slot[covered][slots]):
-            key, value = (int(row[a]), int(number[a])), (len(covered), size, bool((old != new).any()))
+        broken = slots[~_consistent(old, new, item.slot[covered][slots])]
+        matched = int(np.diff(np.concatenate([[-1], broken, [len(covered)]])).max()) - 1
+        if matched >= min(MATCHED_WORDS, MATCHED_SHARE * size):
+            key, value = (int(row[a]), int(number[a])), (matched, size, bool((old != new).any()))
             best[key] = max(best.get(key, value), value)
     return [(*key, *value) for key, value in best.items()]

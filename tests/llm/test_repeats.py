@@ -109,6 +109,15 @@ def test_changed_numbers_and_names_are_found_if_consistent(spark):
     assert found == {(0, 7, False), (1, 7, True)}
 
 
+def test_one_other_value_does_not_hide_a_benchmark_item(spark):
+    long = "When the old train with Maria left the town it had 12 red cars and all of them were full of people who went home, but later only 12 came back."
+    sums = "A farmer has 5 brown cows and buys 3 more of them at the old market, so how many cows are there now?"
+    texts = [long.replace("12 came", "13 came"), sums.replace("5", "4").replace("3", "4")]
+    benchmark = spark.createDataFrame([(7, long), (8, sums)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.changed) for r in decontamination.contaminated(frame(spark, texts), benchmark).collect()}
+    assert found == {(0, 7, True), (1, 8, True)}
+
+
 def test_empty_tables(spark):
     none = frame(spark, [])
     for found in (similarity_join.similar_documents(none), suffixes.repeated_spans(none), paragraphs.repeated_passages(none), paragraphs.without_repeats(none)):
