@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventyard.llm import decontamination, language_id, language_model, packing, paragraphs, quality, records, similarity_join, suffixes
+from eventyard.llm import decontamination, language_id, language_model, mixing, packing, paragraphs, quality, records, similarity_join, suffixes
 from eventyard.llm.sampling import remainder
 from eventyard.llm.tables import documents, saved
 from eventyard.sources.tables import read_table
@@ -72,3 +72,9 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold benchmark items, word for word or with other values."""
     return decontamination.contaminated(documents(spark, tables_dir), read_table(spark, tables_dir, "benchmark"))
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words the mix of all sources takes of every document."""
+    taken = mixing.taken_words(*mixing.mix_sources(documents(spark, tables_dir)))
+    return taken.select("doc_id", "size", "source_size", "target", "taken")
