@@ -85,7 +85,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int = 0, size: int = SEQUENCE_
             return out
 
         for batch in slices(batches):
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder(tokenizer).encode(batch["text"].to_pylist())):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder(tokenizer).encode(batch["text"])):
                 ids += end
                 n = len(ids) // 4
                 cuts = [0, *range((n - 1) % size + 1, n + 1, size)]

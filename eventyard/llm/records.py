@@ -73,7 +73,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int, id_
         for batch in slices(batches):
             out = out or store.open_output_stream(path)
             rows = []
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder(tokenizer).encode(batch["text"].to_pylist())):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder(tokenizer).encode(batch["text"])):
                 ids = np.frombuffer(ids + end, "<u4")
                 if id_bytes == 2 and ids.max() > 0xFFFF:
                     raise ValueError("ids don't fit two bytes")

@@ -135,3 +135,11 @@ def minhashes(values: np.ndarray, first: np.ndarray, count: int) -> np.ndarray:
 def lowered(raw: np.ndarray) -> np.ndarray:
     """The bytes with ASCII letters in lower case."""
     return _LOWER[raw]
+
+
+def piece_hashes(raw: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """A hash of the bytes from each start, the first of which is 0, to the next one; upper and lower case differ."""
+    place = np.arange(len(raw)) - np.repeat(start, np.diff(np.append(start, len(raw))))
+    powers = np.full(int(place.max()) + 1, _STEP)
+    powers[0] = 1
+    return mix(np.add.reduceat(_BYTE_VALUE[raw] * np.multiply.accumulate(powers)[place], start))
