@@ -6,6 +6,7 @@ least one equal hash. Ties within a window go to the rightmost position.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,20 +28,19 @@ def winnow(text: str | None, k: int = GRAM_CHARS, window: int = WINDOW) -> tuple
 
     A text shorter than ``k`` has one hash of all its characters; an empty or null text has none.
     """
-    chars = np.frombuffer((text or "").encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64) + np.uint64(1)
+    chars = np.frombuffer((text or "").encode("utf-32-le", "surrogatepass"), "<u4")
     if not len(chars):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     k = min(k, len(chars))
-    factor = np.uint64(_FACTOR)
-    grams = np.zeros(len(chars) - k + 1, np.uint64)
-    for j in range(k):
-        grams *= factor
-        grams += chars[j : j + len(grams)]
-    grams = mix(grams)
-    window = min(window, len(grams))
+    window = min(window, len(chars) - k + 1)
     hashes, places = [], []
-    for a in range(0, len(grams) - window + 1, _BLOCK):  # blocks bound the bits that a position takes
-        part = grams[a : a + _BLOCK + window - 1]
+    for a in range(0, len(chars) - k - window + 2, _BLOCK):  # blocks bound the memory and the bits that a position takes
+        block = chars[a : a + _BLOCK + window + k - 2].astype(np.uint64) + np.uint64(1)
+        part = np.zeros(len(block) - k + 1, np.uint64)
+        for j in range(k):
+            part *= np.uint64(_FACTOR)
+            part += block[j : j + len(part)]
+        part = mix(part)
         low = (part & ~_POSITION) | (_POSITION - np.arange(len(part), dtype=np.uint64))
         width = 1
         while width < window:  # least of twice as many, up to the window
@@ -61,8 +61,10 @@ def fingerprints(text: Column) -> Column:
     @F.pandas_udf("hashes array<long>, positions array<long>")
     def compute(parts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in parts:
-            rows = [winnow(t) for t in texts]
-            yield pd.DataFrame({"hashes": [r[0] for r in rows], "positions": [r[1] for r in rows]})
+            size = np.cumsum([len(t or "") for t in texts]) // _BLOCK  # a few megabytes of text at once
+            for _, some in texts.groupby(size, sort=False):
+                rows = [winnow(t) for t in some]
+                yield pd.DataFrame({"hashes": [r[0] for r in rows], "positions": [r[1] for r in rows]})
 
     return compute(text)
 
@@ -75,6 +77,12 @@ def likeness(a: Column, b: Column) -> Column:
     )
 
 
-def as_text(fingerprint: Column) -> Column:
-    """A short digest of the chosen hashes and their positions; equal texts have equal digests."""
-    return F.sha2(F.concat_ws(",", fingerprint["hashes"].cast("array<string>"), fingerprint["positions"].cast("array<string>")), 256)
+def digest(hashes: np.ndarray, places: np.ndarray) -> str:
+    """A short name of one text's chosen hashes and positions; equal texts have equal ones."""
+    return hashlib.sha256(hashes.astype("<i8").tobytes() + places.astype("<i8").tobytes()).hexdigest()
+
+
+def shared_part(a: np.ndarray, b: np.ndarray) -> float:
+    """Jaccard similarity of the chosen hashes of two texts; two empty ones are alike."""
+    one, other = set(a.tolist()), set(b.tolist())
+    return len(one & other) / len(one | other) if one or other else 1.0
