@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from eventyard.llm.groups import roots, whole_groups
 from eventyard.llm.similarity_join import BLOCK, _blocks
-from eventyard.llm.tables import components, saved
+from eventyard.llm.tables import components, discard, saved
 from eventyard.llm.words import Words, minhashes, mix, shingles, slices, text_bytes, words_of
 
 SIMILARITY = 0.8
@@ -142,7 +142,7 @@ def _classes(docs: DataFrame, paragraphs: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("doc_id", "version", "line")).alias("at"), F.max("doc_id").alias("last"), F.first("bands").alias("bands")),
         "paragraphs",
     )
-    banded = saved(distinct.select("key", F.explode("bands").alias("band")).distinct(), "bands")
+    banded = distinct.select("key", F.explode(F.array_distinct("bands")).alias("band"))
     sizes = banded.groupBy("band").agg(F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64("key")).alias("members")).where("size > 1")
     # Bands with the same members need to be compared only once.
     sizes = saved(sizes.groupBy("members", "size").agg(F.min("band").alias("band")).select("band", "size"), "bands")
@@ -150,13 +150,16 @@ def _classes(docs: DataFrame, paragraphs: DataFrame) -> DataFrame:
     wanted = met.select("key").distinct().join(distinct, "key").select("key", "at.doc_id", "at.version", "at.line")
     sets = saved(_shingle_sets(docs, wanted), "sets")
     blocks = _blocks(met, "band", "size", "key", BLOCK, "block").select("block", "key", "side", "apart")
-    blocks = saved(blocks, "blocks").join(sets.hint("merge"), "key").repartition("block").sortWithinPartitions("block", "key")
-    alike = blocks.mapInArrow(_compare, "a long, b long")
-    groups = components(alike)
+    blocks = saved(blocks, "blocks")
+    compared = blocks.join(sets.hint("merge"), "key").repartition("block").sortWithinPartitions("block", "key")
+    groups = components(compared.mapInArrow(_compare, "a long, b long"))
+    discard(sizes, met, sets, blocks)
     joined = distinct.select("key", F.col("at.doc_id").alias("first"), "last").join(groups.withColumnRenamed("node", "key"), "key", "left")
     joined = joined.withColumn("class", F.coalesce("component", "key")).drop("component")
     span = joined.groupBy("class").agg(F.min("first").alias("keeper"), F.max("last").alias("latest")).where("keeper <> latest")
-    return joined.select("key", "class").join(span.select("class", "keeper"), "class")
+    classes = saved(joined.select("key", "class").join(span.select("class", "keeper"), "class"), "classes")
+    discard(distinct)
+    return classes
 
 
 def _rolled(words: np.ndarray, size: int) -> np.ndarray:
@@ -222,21 +225,21 @@ def _runs(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def _repeated_runs(docs: DataFrame) -> DataFrame:
     """doc_id, version, place, anchor, repeated and extra: which runs from ``place`` on (as bits) other documents have, and ones with a smaller doc_id."""
-    anchors = saved(_anchors(docs), "anchors")
+    every = saved(_anchors(docs), "anchors")
+    several = every.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a <> b").select("anchor")
+    anchors = saved(every.join(several.hint("merge"), "anchor"), "anchors")
+    discard(every)
     # Anchors with equal surroundings have equal runs, so that one of them stands for all.
-    distinct = saved(
-        anchors.groupBy("anchor", "around").agg(F.min(F.struct("doc_id", "version", "place", "n_runs")).alias("at"), F.max("doc_id").alias("last")), "anchors"
-    )
-    several = distinct.groupBy("anchor").agg(F.min("at.doc_id").alias("a"), F.max("last").alias("b")).where("a <> b").select("anchor")
-    wanted = distinct.join(saved(several, "anchors").hint("merge"), "anchor").select("around", "at.*", "last")
-    runs = saved(_runs(docs, wanted), "runs")
-    keepers = runs.groupBy("run").agg(F.min("doc_id").alias("keeper"), F.max("last").alias("latest")).where("keeper <> latest").select("run", "keeper")
-    found = runs.join(saved(keepers, "runs").hint("merge"), "run").groupBy("around").agg(F.collect_set(F.struct("number", "keeper")).alias("runs"))
+    wanted = anchors.groupBy("anchor", "around").agg(F.min(F.struct("doc_id", "version", "place", "n_runs")).alias("at"), F.max("doc_id").alias("last"))
+    runs = saved(_runs(docs, wanted.select("around", "at.*", "last")), "runs")
+    keepers = saved(runs.groupBy("run").agg(F.min("doc_id").alias("keeper"), F.max("last").alias("latest")).where("keeper <> latest").select("run", "keeper"), "runs")
+    found = saved(runs.join(keepers.hint("merge"), "run").groupBy("around").agg(F.collect_set(F.struct("number", "keeper")).alias("runs")), "runs")
+    discard(runs, keepers)
 
     def bits(which) -> F.Column:
         return F.aggregate(F.filter("runs", which), F.lit(0).cast("long"), lambda sum_, x: sum_.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), x["number"].cast("int"))))
 
-    return anchors.join(saved(found, "runs").hint("merge"), "around").select(
+    return anchors.join(found.hint("merge"), "around").select(
         "doc_id", "version", "place", "anchor", bits(lambda x: F.lit(True)).alias("repeated"), bits(lambda x: x["keeper"] < F.col("doc_id")).alias("extra")
     )
 
@@ -379,10 +382,10 @@ def without_repeats(docs: DataFrame) -> DataFrame:
         return pd.Series([t if x is None else _without_words(t, np.asarray(x, np.int64).reshape(-1, 2)) for t, x in zip(texts, extra)], dtype=object)
 
     ends = F.flatten(F.transform("extra_words", lambda x: F.array(x["first"], x["last"])))
-    extra = _passages(docs).groupBy(F.col("doc_id").alias("_id"), F.col("version").alias("_version")).agg(F.flatten(F.collect_list(ends)).alias("_extra")).where(F.size("_extra") > 0)
-    same = (F.col("doc_id") == F.col("_id")) & (F.xxhash64("text") == F.col("_version"))
-    out = docs.join(extra.hint("merge"), same, "left").withColumn("text", shortened("text", "_extra"))
-    out = out.where(F.col("_id").isNull() | (F.trim("text") != ""))
+    extra = _passages(docs).groupBy(F.col("doc_id").alias("other_document_id"), F.col("version").alias("other_document_version")).agg(F.flatten(F.collect_list(ends)).alias("other_document_extra")).where(F.size("other_document_extra") > 0)
+    same = (F.col("doc_id") == F.col("other_document_id")) & (F.xxhash64("text") == F.col("other_document_version"))
+    out = docs.join(extra.hint("merge"), same, "left").withColumn("text", shortened("text", "other_document_extra"))
+    out = out.where(F.col("other_document_id").isNull() | (F.trim("text") != ""))
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(F.col("_id").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("long")))
+        out = out.withColumn("n_chars", F.when(F.col("other_document_id").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("long")))
     return out.select(*docs.columns)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventyard.sources.warehouse import work_root
+from eventyard.sources.warehouse import Warehouse, work_root
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
@@ -16,7 +16,15 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     """
     path = work_root(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    table.saved_in = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Removes tables that ``saved`` returned, once nothing reads them any more."""
+    for table in tables:
+        Warehouse(table.sparkSession, table.saved_in).remove_path(table.saved_in)
 
 
 def _are_stars(edges: DataFrame) -> bool:
@@ -45,9 +53,10 @@ def components(links: DataFrame) -> DataFrame:
         ).distinct()
         least = large.groupBy(F.col("a").alias("n")).agg(F.min("b").alias("m"))
         small = large.join(least, F.col("a") == F.col("n"))
-        edges = saved(
+        last, edges = edges, saved(
             small.select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b")).where("a <> b").distinct(), "links"
         )
+        discard(last)
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     )
