@@ -7,7 +7,6 @@ text's probabilities are the mean over all its windows, weighted by their length
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -15,9 +14,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventyard.llm.sampling import per_class
-from eventyard.llm.words import lowered, slices, text_bytes
+from eventyard.llm.words import lowered, mix, slices, text_bytes
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
@@ -26,9 +26,11 @@ FILTERS = 16
 TRAINING_TEXTS = 1500
 #: Windows taken from each of them, spread over the whole text.
 TRAINING_WINDOWS = 4
+#: Bytes from which a window is long enough to learn from.
+SHORT = 16
 EPOCHS = 12
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+_PLACES = np.uint64(257) ** np.arange(8, dtype=np.uint64)
 
 
 @dataclass
@@ -88,15 +90,23 @@ def windows_of(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     return out, row, length
 
 
-def train(texts: list[str], labels: list[str], seed: int = 5) -> Network:
-    """Fits the network to labelled texts by Adam on the cross-entropy."""
+def sampled_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A few windows of each text, chosen over the whole text, with its label; short ends only if there is nothing else."""
+    for batch in slices(batches):
+        windows, row, length = windows_of(*text_bytes(batch["text"]))
+        if not len(row):
+            continue
+        chance = mix(np.arange(len(row), dtype=np.uint64) + mix(length.astype(np.uint64) + windows[:, :8].astype(np.uint64) @ _PLACES))
+        order = np.lexsort((chance, length < SHORT, row))
+        keep = order[np.arange(len(row)) - np.searchsorted(row, row) < TRAINING_WINDOWS]
+        flat = pa.array([x.tobytes() for x in windows[keep]], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch["lang"].take(pa.array(row[keep])), flat, pa.array(length[keep])], ["lang", "window", "length"])
+
+
+def train(x: np.ndarray, labels: list[str], seed: int = 5) -> Network:
+    """Fits the network to labelled windows by Adam on the cross-entropy."""
     rng, languages = np.random.default_rng(seed), sorted(set(labels))
-    windows, row, length = windows_of(*text_bytes(pa.array(texts, pa.string())))
-    order = np.lexsort((rng.random(len(row)), row))
-    place = np.arange(len(row)) - np.searchsorted(row, row)
-    keep = order[(place < TRAINING_WINDOWS)]
-    keep = keep[length[keep] >= 16] if (length[keep] >= 16).any() else keep
-    x, y = windows[keep], np.searchsorted(languages, np.array(labels))[row[keep]]
+    y = np.searchsorted(languages, np.array(labels))
     size = FILTERS * len(WIDTHS)
     net = Network(
         languages, [rng.normal(0, 0.3, (w, 256, FILTERS)).astype(np.float32) for w in WIDTHS],
@@ -130,19 +140,29 @@ def train(texts: list[str], labels: list[str], seed: int = 5) -> Network:
 def fit(docs: DataFrame, learn_from) -> Network | None:
     """Learns from the rows of ``docs`` (doc_id, text, lang) for which ``learn_from`` holds and ``lang`` is known.
 
-    Takes a sample of at most about ``TRAINING_TEXTS`` whole texts of each
-    language; None if there are no labelled rows.
+    Takes a few windows of at most about ``TRAINING_TEXTS`` texts of each language,
+    which are cut out before they are collected; None if there are no labelled rows.
     """
     rows = docs.where(learn_from & F.col("lang").isNotNull() & (F.length("text") > 0)).select("doc_id", "text", "lang")
-    sample = per_class(rows, "lang", TRAINING_TEXTS).toPandas().sort_values("doc_id", kind="stable")
-    return train(sample["text"].tolist(), sample["lang"].tolist()) if len(sample) else None
+    sample = per_class(rows, "lang", TRAINING_TEXTS).select("lang", "text").mapInArrow(sampled_windows, "lang string, window binary, length long")
+    found = sample.toPandas().sort_values(["lang", "window"], kind="stable")
+    long = found[found["length"] >= SHORT]
+    found = long if len(long) else found
+    if not len(found):
+        return None
+    return train(np.frombuffer(b"".join(found["window"]), np.uint8).reshape(-1, WINDOW), found["lang"].tolist())
+
+
+def readable(text: str | None) -> bool:
+    """Whether the text has a letter of any script; digits, fractions and numerals aren't letters."""
+    return text is not None and next(filter(str.isalpha, text), None) is not None
 
 
-def identify(docs: DataFrame, network: Network | None) -> DataFrame:
-    """doc_id, lang_pred and score (its probability) for every row of ``docs`` (doc_id, text).
+def identify(docs: DataFrame, network: Network | None, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep`` of ``docs`` (with text), lang_pred and score (its probability) for every row.
 
     Texts that are null, empty or without a letter are ``und`` with score 0, and
-    so is everything without a network.
+    so is everything without a network. Repeated rows are answered alike, each for itself.
     """
     shared = docs.sparkSession.sparkContext.broadcast(network)
 
@@ -150,14 +170,15 @@ def identify(docs: DataFrame, network: Network | None) -> DataFrame:
         net = shared.value
         for batch in slices(batches):
             n = batch.num_rows
-            readable = np.array([net is not None and t is not None and _LETTER.search(t) is not None for t in batch["text"].to_pylist()], bool)
+            known = np.array([net is not None and readable(t) for t in batch["text"].to_pylist()], bool)
             language, score = np.full(n, UNKNOWN, object), np.zeros(n)
-            if readable.any():
+            if known.any():
                 windows, row, length = windows_of(*text_bytes(batch["text"]))
                 found = np.concatenate([net.probabilities(x) for x in np.array_split(windows, len(windows) // 256 + 1)])
                 total = np.stack([np.bincount(row, c * length, n) for c in found.T], 1) / np.maximum(1, np.bincount(row, length, n))[:, None]
-                language[readable] = np.array(net.languages, object)[total.argmax(1)[readable]]
-                score[readable] = np.clip(total.max(1), 0, 1)[readable]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(language, pa.string()), pa.array(score)], ["doc_id", "lang_pred", "score"])
+                language[known] = np.array(net.languages, object)[total.argmax(1)[known]]
+                score[known] = np.clip(total.max(1), 0, 1)[known]
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in keep), pa.array(language, pa.string()), pa.array(score)], [*keep, "lang_pred", "score"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(predict, "doc_id long, lang_pred string, score double")
+    schema = T.StructType([docs.schema[c] for c in keep]).add("lang_pred", "string").add("score", "double")
+    return docs.select(*{*keep, "text"}).mapInArrow(predict, schema)

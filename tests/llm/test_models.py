@@ -7,11 +7,13 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from eventyard.llm import jobs, language_id, language_model, quality
 from eventyard.llm.language_model import CLASSES
+from eventyard.llm.words import text_bytes
 from tests.llm.helpers import ODD_TEXTS, frame, words
 
 
@@ -23,12 +25,18 @@ def test_languages_of_held_out_documents(spark, small_dir):
 
 def test_texts_without_letters_have_no_language(spark):
     docs = frame(spark, ODD_TEXTS)
-    network = language_id.train(["the cat and the dog " * 9, "der Hund und die Katze " * 9], ["en", "de"])
+    windows, *_ = language_id.windows_of(*text_bytes(pa.array(["the cat and the dog " * 9, "der Hund und die Katze " * 9])))
+    network = language_id.train(windows, ["en", "de"])
     found = {r.doc_id: (r.lang_pred, r.score) for r in language_id.identify(docs, network).collect()}
     assert all(found[i] == ("und", 0.0) for i in (0, 1, 2, 4)) and all(found[i][0] in ("en", "de") for i in (3, 5, 6, 7, 8))
     assert {r.lang_pred for r in language_id.identify(docs, None).collect()} == {"und"}
 
 
+def test_fractions_and_numerals_are_no_letters():
+    assert not any(map(language_id.readable, (None, "", "½ ²", "Ⅷ ①", "12 _!")))
+    assert all(map(language_id.readable, ("1 a", "中", "é", "ª")))
+
+
 def test_quality_of_held_out_documents(spark, small_dir):
     labels = spark.read.parquet(f"{small_dir}/labels.parquet")
     held = jobs.document_quality(spark, small_dir).where("held_out").join(labels, "doc_id")
