@@ -16,23 +16,36 @@ from eventyard.llm.sampling import remainder
 from eventyard.llm.tables import documents, saved
 from eventyard.sources.tables import read_table
 
+#: Names of joined columns that no table of documents has.
+OTHER_ID, SAME_TEXT = "corpus_pipeline_other_id", "corpus_pipeline_same_text"
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops documents without a recognisable language: null, empty or without a letter.
 
-    The predicted language replaces a missing one.
+    The predicted language replaces a missing one. Each row is judged by itself, also
+    without a doc_id or with a repeated one.
     """
     network = language_id.fit(docs, remainder("doc_id", 4) != 2)
-    found = language_id.identify(docs, network).groupBy(F.col("doc_id").alias("_id")).agg(F.max("lang_pred").alias("_lang"))
-    joined = docs.join(found.where(F.col("_lang") != language_id.UNKNOWN).hint("merge"), F.col("doc_id") == F.col("_id"))
-    return joined.where(F.col("text").rlike(r"\p{L}")).withColumn("lang", F.coalesce("lang", "_lang")).select(*docs.columns)
+    rest = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"])
+    found = language_id.identify(docs.select("text", rest.alias("row")), network, keep=("text", "row"))
+    kept = found.where(F.col("lang_pred") != language_id.UNKNOWN)
+    values = {"text": F.col("text"), "lang": F.coalesce("row.lang", "lang_pred").alias("lang")}
+    return kept.select(*[values.get(c, F.col(f"row.`{c}`")) for c in docs.columns])
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each class of similar ones."""
+    """Keeps the document with the smallest id of each class of similar ones.
+
+    Rows without a doc_id, and different texts with the same one, can't be told apart
+    by it, so they stay; of equal texts with the same doc_id one stays.
+    """
     classes = similarity_join.similar_documents(docs)
-    extra = classes.where("class_id <> doc_id").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(extra.hint("merge"), F.col("doc_id") == F.col("_id"), "left_anti").dropDuplicates(["doc_id"])
+    repeated = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("doc_id")
+    extra = classes.where("class_id <> doc_id").select("doc_id").distinct().join(repeated, "doc_id", "left_anti").withColumnRenamed("doc_id", OTHER_ID)
+    kept = docs.join(extra.hint("merge"), F.col("doc_id") == F.col(OTHER_ID), "left_anti")
+    alone = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
+    return kept.withColumns({OTHER_ID: alone, SAME_TEXT: F.xxhash64("text")}).dropDuplicates(["doc_id", OTHER_ID, SAME_TEXT]).select(*docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -41,9 +54,10 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: s
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents that hold items of the benchmark."""
-    leaks = decontamination.contaminated(docs, read_table(spark, tables_dir, "benchmark"))
-    return docs.join(leaks.select(F.col("doc_id").alias("_id")).distinct(), F.col("doc_id") == F.col("_id"), "left_anti")
+    """Drops documents that hold items of the benchmark; each row is judged by itself, whatever its doc_id."""
+    row = F.xxhash64("doc_id", "text")
+    leaks = decontamination.contaminated(docs.select(row.alias("doc_id"), "text"), read_table(spark, tables_dir, "benchmark"))
+    return docs.join(leaks.select(F.col("doc_id").alias(OTHER_ID)).distinct(), row == F.col(OTHER_ID), "left_anti")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
