@@ -164,7 +164,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), seed: int
     )
     begin = F.col("block") * BLOCK_WORDS
     first, end = F.greatest("start", begin), F.least(F.col("start") + F.col("size"), begin + F.col("length"))
-    spans = drawn.join(parts, ["number", "block"]).where(first < end).select(
+    spans = drawn.join(parts.hint("merge"), ["number", "block"]).where(first < end).select(
         "shard", "slot", "source", "start", (first - F.col("start")).alias("first_word"), (end - first).alias("n_words")
     )
     return documents.drop("number"), spans
@@ -174,4 +174,4 @@ def taken_words(documents: DataFrame, spans: DataFrame) -> DataFrame:
     """``documents`` with ``taken``: the words that the mix takes of each, repeats counted."""
     taken = spans.groupBy(F.col("source").alias("_source"), F.col("start").alias("_start")).agg(F.sum("n_words").alias("taken"))
     same = (F.col("size") > 0) & (F.col("start") == F.col("_start")) & F.col("source").eqNullSafe(F.col("_source"))
-    return documents.join(taken, same, "left").withColumn("taken", F.coalesce("taken", F.lit(0)).cast("long")).drop("_source", "_start")
+    return documents.join(taken.hint("merge"), same, "left").withColumn("taken", F.coalesce("taken", F.lit(0)).cast("long")).drop("_source", "_start")
