@@ -138,9 +138,9 @@ def apply_to_warehouse(wh: Warehouse, changes: DataFrame, run_id: str | None = N
     quarantine = f"{wh.quarantine_path}/profile_changes"
     earlier = wh.read(quarantine, set_aside.schema).select("change_id").unionByName(known)
     wh.append(set_aside.join(earlier, "change_id", "left_anti"), quarantine)
-    wh.replace_table(dimension, staged)
     new = changes.select(F.col("change_id").cast("long")).distinct().join(known, "change_id", "left_anti")
-    wh.append(new, wh.table_path(APPLIED_CHANGES))
+    wh.append(new, wh.table_path(APPLIED_CHANGES))  # first, as a complete staged copy counts as applied
+    wh.replace_table(dimension, staged)
     wh.install_staged(run_id, USER_DIMENSION, DIM_USER)
     return wh.read(wh.table_path(USER_DIMENSION), DIM_USER)
 
@@ -242,8 +242,10 @@ def add_placeholders(wh: Warehouse, facts: DataFrame) -> DataFrame:
 
     Values are compared without surrounding spaces and in lower case. Returns the
     appended rows: dimension, name, surrogate_key and first_seen. A stopped run can
-    be repeated: it adds what is still missing.
+    be repeated: it adds what is still missing. A copy of the user dimension that a
+    stopped run completed is installed first, as it would replace the new rows later.
     """
+    wh.finish_installs(USER_DIMENSION, DIM_USER)
     tables = [(d, table, schema, key, name, d) for d, _, table, schema, key, name, _ in STATIC_DIMENSIONS]
     tables.append(("user", USER_DIMENSION, DIM_USER, "user_sk", "user_id", "user_id"))
 

@@ -85,15 +85,16 @@ def land_events(
 
     Rows whose time does not parse go to the side path ``landing/unparseable``
     (partitioned by file day). With ``on_date_only``, rows dated on another
-    day than their file are left to the quarantine, and each file has its own
-    partition within its day, so that a later file leaves earlier ones alone.
+    day than their file are left to the quarantine. Each file has its own
+    partition within its day, so that a later file leaves earlier ones alone, and
+    a corrected file replaces all that it had landed, also if nothing of it lands now.
     """
     flat = landing_rows(raw, loaded_at).withColumn("_file_day", batch_day(F.col("file_name")))
     landed = flat.where(F.col("batch_id").isNotNull())
     if on_date_only:
         landed = landed.where(F.col("batch_id") == F.col("_file_day"))
-    by_file = ["file_name"] if on_date_only else []
-    wh.write_partitions(landed.drop("_file_day"), wh.landing_path, "batch_id", *by_file)
+    landed = landed.drop("_file_day")
+    wh.write_partitions(with_emptied_files(wh, landed, raw, wh.landing_path, "batch_id"), wh.landing_path, "batch_id", "file_name")
     side = (
         flat.where(F.col("batch_id").isNull())
         .drop("batch_id", "batch_date")
@@ -102,8 +103,23 @@ def land_events(
     wh.write_partitions(side, wh.unparseable_path, "batch_day")
 
 
+def with_emptied_files(wh: Warehouse, rows: DataFrame, delivered: DataFrame, path: str, day: str) -> DataFrame:
+    """``rows`` and an empty row for each stored part of a delivered file that has no rows any more.
+
+    Only parts that are written anew are replaced; the empty rows, with position -1, are never read.
+    """
+    if not wh.exists(path):
+        return rows
+    parts = T.StructType([T.StructField(day, T.StringType()), T.StructField("file_name", T.StringType())])
+    stored = wh.read(path, parts).join(delivered.select("file_name").distinct(), "file_name", "left_semi").distinct()
+    gone = stored.join(rows.select(day, "file_name").distinct(), [day, "file_name"], "left_anti").withColumn("pos", F.lit(-1)).cache()
+    if gone.isEmpty():  # as for all files that are new
+        return rows
+    return rows.unionByName(gone, allowMissingColumns=True)
+
+
 def read_landing(wh: Warehouse, days: Iterable[str] | None = None) -> DataFrame:
-    df = wh.spark.read.parquet(wh.landing_path).withColumn("batch_id", F.col("batch_id").cast("string"))
+    df = wh.spark.read.parquet(wh.landing_path).withColumn("batch_id", F.col("batch_id").cast("string")).where("pos >= 0")
     return df if days is None else df.where(F.col("batch_id").isin(list(days)))
 
 
@@ -116,14 +132,15 @@ def landed_facts(wh: Warehouse, days: Iterable[str]) -> DataFrame:
     return loadable.select(
         "id", "user_id", "verb", "object", "product",
         parse_event_time(F.col("time_stamp")).alias("time_stamp"),
-        "batch_date", "file_name", "pos",
+        "batch_date", "file_name", "pos", "elt_created_at",
     )
 
 
 def quarantine_rows(wh: Warehouse, checked: DataFrame) -> None:
     """Write each file's set-aside rows with their reason, replacing what that file had."""
     bad = checked.where(~is_loadable()).select("file_name", "pos", "id", "common", "reason", "batch_day")
-    wh.write_partitions(bad, f"{wh.quarantine_path}/events", "batch_day", "file_name")
+    path = f"{wh.quarantine_path}/events"
+    wh.write_partitions(with_emptied_files(wh, bad, checked, path, "batch_day"), path, "batch_day", "file_name")
 
 
 SET_ASIDE = T.StructType([T.StructField(c, T.StringType()) for c in ("id", "reason", "batch_day", "file_name")])
@@ -131,10 +148,10 @@ SET_ASIDE = T.StructType([T.StructField(c, T.StringType()) for c in ("id", "reas
 
 def received_rows(wh: Warehouse, days: Iterable[str] | None = None) -> DataFrame:
     """Every row of all files landed so far: id, reason (null if loadable), batch_day, file_name."""
-    set_aside = wh.read(f"{wh.quarantine_path}/events", SET_ASIDE)
+    set_aside = wh.read(f"{wh.quarantine_path}/events", SET_ASIDE).where("reason is not null")
     if not wh.exists(wh.landing_path):
         return set_aside
-    landed = read_landing(wh).where("id is not null").select(
+    landed = read_landing(wh).where(F.col("id").isNotNull() & (F.col("batch_id") == batch_day(F.col("file_name")))).select(
         "id", F.lit(None).cast("string").alias("reason"), F.col("batch_id").alias("batch_day"), "file_name"
     )
     rows = landed.unionByName(set_aside)
@@ -311,8 +328,9 @@ def ingest_files(
 def land_raw_files(spark: SparkSession, files: str | Iterable[str], root: str | None = None) -> DataFrame:
     """Land delivered files into a landing zone and read it back."""
     wh = Warehouse(spark, root or work_root(spark))
-    land_events(wh, read_event_files(spark, files), now_utc())
-    return read_landing(wh)
+    raw, loaded_at = read_event_files(spark, files), now_utc()
+    land_events(wh, raw, loaded_at)
+    return read_landing(wh).select(*landing_rows(raw, loaded_at).columns)
 
 
 def conform_day(events: DataFrame, day: str, loaded_at: str | dt.datetime) -> DataFrame:

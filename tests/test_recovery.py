@@ -90,3 +90,65 @@ def test_user_dimension_survives_a_stop_and_repeated_feeds(spark, small_dir, scr
     changes = spark.read.parquet(f"{small_dir}/profile_changes.parquet")
     assert dimensions.apply_to_warehouse(wh, changes).count() == rows
     assert spark.read.parquet(f"{scratch}/quarantine/profile_changes").count() == set_aside
+
+
+def test_corrected_files_replace_what_they_had_landed(spark, scratch):
+    files, root = os.path.join(scratch, "files"), os.path.join(scratch, "wh")
+    os.makedirs(files)
+    good, bad = element("x", f"{DAY} 10:00:00.00"), element(None, f"{DAY} 10:00:00.00")
+    load = lambda declared: ingest.ingest_files(spark, files, _manifest(spark, [(f"{DAY}_a.json", declared)]), root).first()
+    write_file(files, f"{DAY}_a.json", [good, bad])
+    assert load(2).quarantined_rows == 1
+    write_file(files, f"{DAY}_a.json", [good])
+    fixed = load(1)
+    assert (fixed.received_rows, fixed.quarantined_rows, fixed.loaded_rows, fixed.expected_rows, fixed.status) == (1, 0, 1, 1, "published")
+    write_file(files, f"{DAY}_a.json", [bad])
+    assert (load(1).received_rows, ingest.landed_facts(Warehouse(spark, root), [DAY]).count()) == (1, 0)
+
+
+def test_plain_landing_and_ingest_share_a_root(spark, scratch):
+    files, root = os.path.join(scratch, "files"), os.path.join(scratch, "wh")
+    os.makedirs(files)
+    write_file(files, f"{DAY}_a.json", [element("x", f"{DAY} 10:00:00.00"), element("y", "2024-02-29 10:00:00.00")])
+    assert ingest.land_raw_files(spark, files, root).count() == 2
+    outcome = ingest.ingest_files(spark, files, _manifest(spark, [(f"{DAY}_a.json", 2)]), root).first()
+    assert (outcome.received_rows, outcome.quarantined_rows, outcome.loaded_rows, outcome.status) == (2, 1, 1, "published")
+
+
+def test_placeholders_survive_an_install_that_was_stopped_before(spark, small_dir, scratch):
+    wh = Warehouse(spark, scratch)
+    dimensions.roll_over_school_year(spark, small_dir, root=scratch)
+    path = wh.table_path(dimensions.USER_DIMENSION)
+    wh.replace_table(wh.read(path, DIM_USER), wh.staging_path("stopped", dimensions.USER_DIMENSION))
+    added = dimensions.add_missing_dimension_rows(spark, small_dir, root=scratch).where("dimension = 'user'").count()
+    rows = wh.read(path, DIM_USER).count()
+    assert added and dimensions.roll_over_school_year(spark, small_dir, root=scratch).count() == rows
+
+
+def test_changes_applied_before_a_stop_are_not_set_aside_later(spark, small_dir, scratch, monkeypatch):
+    wh, install = Warehouse(spark, scratch), Warehouse.install_staged
+    changes = spark.read.parquet(f"{small_dir}/profile_changes.parquet")
+
+    def stops(self, run_id, name, schema):
+        raise KeyboardInterrupt
+
+    monkeypatch.setattr(Warehouse, "install_staged", stops)
+    with pytest.raises(KeyboardInterrupt):
+        dimensions.apply_user_scd2_changes(spark, small_dir, root=scratch)
+    monkeypatch.setattr(Warehouse, "install_staged", install)
+    set_aside = spark.read.parquet(f"{scratch}/quarantine/profile_changes").count()
+    dimensions.apply_to_warehouse(wh, changes)
+    assert spark.read.parquet(f"{scratch}/quarantine/profile_changes").count() == set_aside
+
+
+def test_a_new_stream_does_not_take_up_batches_of_an_older_one(spark, scratch, monkeypatch):
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    sink = StreamSink(wh, spark.createDataFrame([("math",)], "product_name string"))
+    for name in "ab":
+        write_file(scratch, f"{DAY}_{name}.json", [element(name, f"{DAY} 10:00:00.00")])
+    monkeypatch.setattr(sink, "_stream_id", lambda: "older")
+    monkeypatch.setattr(wh, "remove_run", lambda run: None)  # stopped before it removed its staged copy
+    sink(read_event_files(spark, f"{scratch}/{DAY}_a.json"), 0)
+    monkeypatch.setattr(sink, "_stream_id", lambda: "newer")
+    sink(read_event_files(spark, f"{scratch}/{DAY}_b.json"), 0)
+    assert {r.id for r in sink.facts().collect()} == {"a", "b"}
