@@ -227,8 +227,9 @@ def _repeated_runs(docs: DataFrame) -> DataFrame:
     """doc_id, version, place, anchor, repeated and extra: which runs from ``place`` on (as bits) other documents have, and ones with a smaller doc_id."""
     every = saved(_anchors(docs), "anchors")
     several = every.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a <> b").select("anchor")
+    several = saved(several, "anchors")  # written, so that Spark can split a frequent anchor's rows over several join tasks
     anchors = saved(every.join(several.hint("merge"), "anchor"), "anchors")
-    discard(every)
+    discard(every, several)
     # Anchors with equal surroundings have equal runs, so that one of them stands for all.
     wanted = anchors.groupBy("anchor", "around").agg(F.min(F.struct("doc_id", "version", "place", "n_runs")).alias("at"), F.max("doc_id").alias("last"))
     runs = saved(_runs(docs, wanted.select("around", "at.*", "last")), "runs")
