@@ -1,8 +1,11 @@
 """Finds benchmark questions in documents, also when their numbers, names or units were changed.
 
 Texts become templates: a number, name or unit is a placeholder of its type and
-every other word stays as it is, in lower case and without punctuation. Windows of
-a question's template are looked up in each document. Each value of the question
+every other word stays as it is, in lower case and without punctuation. Every
+capitalised word counts as a name, since at the start of a sentence a name looks like
+any other word. Windows of a question's template are looked up in each document, and so
+are its words as they stand, which finds questions made of little but values and copies
+in other letter case. Each value of the question
 must stand for one value in the document, as it does when somebody fills in other
 values; two names or units cannot become one, but two numbers can. A value that
 breaks this ends a match, and what is before or after it counts if it is long enough.
@@ -11,7 +14,7 @@ breaks this ends a match, and what is before or after it counts if it is long en
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,8 +25,10 @@ from pyspark.sql import functions as F
 from eventyard.llm.words import mix, slices, text_bytes, words_of
 
 WINDOW_WORDS = 8
-#: Ordinary words that a window needs, so that lists of names or numbers match nothing.
-LITERAL_WORDS = 5
+#: Ordinary words that a template's window needs, so that lists of other names or numbers match nothing.
+LITERAL_WORDS = 4
+#: Words of the shortest questions. Those of fewer than WINDOW_WORDS must occur whole and unchanged.
+SHORTEST_WORDS = 5
 #: Matching words from which a document counts as contaminated, or this share of a shorter question.
 MATCHED_WORDS = 13
 MATCHED_SHARE = 0.8
@@ -43,8 +48,6 @@ _WORD = np.zeros(256, bool)
 _WORD[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
 _DIGIT = np.zeros(256, bool)
 _DIGIT[48:58] = True
-_ENDS_SENTENCE = np.zeros(256, bool)
-_ENDS_SENTENCE[list(b".!?:\n")] = True
 
 
 @dataclass
@@ -54,11 +57,28 @@ class Templates:
     first: np.ndarray  # rows' ranges of words
     word: np.ndarray  # the words themselves
     slot: np.ndarray  # 0 or the type of placeholder
-    window: np.ndarray  # hash of the window that starts at each word
-    usable: np.ndarray
+    window: np.ndarray  # hashes of the windows, as templates and as they stand
+    start: np.ndarray  # the word at which each window begins
+    size: np.ndarray  # the words of each window
 
 
-def templates(column: pa.Array) -> Templates:
+def _rolled(values: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of the ``size`` values from each one on."""
+    n = len(values)
+    out = np.full(n, size, np.uint64)
+    for j in range(min(size, n)):
+        out[: n - j] = out[: n - j] * np.uint64(0x9E3779B97F4A7C15) + values[j:]
+    return mix(out)
+
+
+def _count(marked: np.ndarray) -> np.ndarray:
+    """How many of the WINDOW_WORDS values from each one on are marked."""
+    total = np.concatenate([[0], np.cumsum(marked), np.full(WINDOW_WORDS, marked.sum())])
+    return total[WINDOW_WORDS : WINDOW_WORDS + len(marked)] - total[: len(marked)]
+
+
+def templates(column: pa.Array, short: Iterable[int] = ()) -> Templates:
+    """Templates of a text column; ``short`` has the sizes of questions that are shorter than a window."""
     raw, offsets = text_bytes(column)
     inner = _WORD[raw]
     between = np.flatnonzero((raw[1:-1] == 46) | (raw[1:-1] == 44)) + 1 if len(raw) > 2 else np.zeros(0, np.int64)
@@ -69,23 +89,27 @@ def templates(column: pa.Array) -> Templates:
     if n:
         units = words_of(*text_bytes(pa.array(UNITS))).hash
         digit = _DIGIT[raw[start]]
-        capital = (raw[start] >= 65) & (raw[start] <= 90)
-        ends = np.concatenate([[0], np.cumsum(_ENDS_SENTENCE[raw])])
-        begins = np.ones(n, bool)  # of a sentence
-        begins[1:] = ends[start[1:]] > ends[words.end[:-1]]
-        begins[words.first[:-1][np.diff(words.first) > 0]] = True
-        slot[capital & ~begins] = NAME
+        slot[(raw[start] >= 65) & (raw[start] <= 90)] = NAME
         after_number = np.append(False, digit[:-1])
         slot[after_number & np.isin(words.hash, units)] = UNIT
         slot[digit] = NUMBER
-    literal = slot == 0
-    template = np.where(literal, words.hash, mix(slot))
-    window, count = np.zeros(n, np.uint64), np.zeros(n, np.int64)
-    for j in range(min(WINDOW_WORDS, n)):
-        window[: n - j] = window[: n - j] * np.uint64(0x9E3779B97F4A7C15) + template[j:]
-        count[: n - j] += literal[j:]
+    template = np.where(slot == 0, words.hash, mix(slot))
     left = np.repeat(words.first[1:], np.diff(words.first)) - np.arange(n)
-    return Templates(words.first, words.hash, slot, mix(window), (left >= WINDOW_WORDS) & (count >= LITERAL_WORDS))
+    whole = left >= WINDOW_WORDS
+    found = [
+        (template, WINDOW_WORDS, np.flatnonzero(whole & (_count(slot == 0) >= LITERAL_WORDS))),
+        (words.hash, WINDOW_WORDS, np.flatnonzero(whole & (_count(slot != NUMBER) > 0))),
+        *((words.hash, size, np.flatnonzero(left >= size)) for size in short),
+    ]
+    window = np.concatenate([_rolled(values, size)[at] for values, size, at in found])
+    sizes = np.repeat(np.array([size for _, size, _ in found], np.int8), [len(at) for *_, at in found])
+    return Templates(words.first, words.hash, slot, window, np.concatenate([at for *_, at in found]), sizes)
+
+
+def short_sizes(item: Templates) -> list[int]:
+    """The sizes of questions that are shorter than a window, but long enough to be told from ordinary phrases."""
+    sizes = np.unique(np.diff(item.first))
+    return sizes[(sizes >= SHORTEST_WORDS) & (sizes < WINDOW_WORDS)].tolist()
 
 
 def _usual(a: list, b: list) -> np.ndarray:
@@ -107,9 +131,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark items found in ``docs`` (doc_id, text); ``benchmark`` has item_id and text.
 
     Returns a row per document and item: doc_id, item_id, matched_words,
-    item_words, and changed (whether numbers, names or units differ). Items of
-    fewer than eight words, null texts and empty texts match nothing. Repeated
-    rows of either table give repeated rows.
+    item_words, and changed (whether numbers, names or units differ). Items of five to
+    seven words are found only whole and unchanged; shorter ones, null texts and empty
+    texts match nothing. Repeated rows of either table give repeated rows.
     """
     session = docs.sparkSession
     items = benchmark.where("text is not null").select(F.col("item_id").cast("long"), "text")
@@ -117,22 +141,26 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = None
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toPandas()
-        known = templates(pa.array(part["text"], pa.string()))
-        at = np.flatnonzero(known.usable)
+        questions = pa.array(part["text"], pa.string())
+        short = short_sizes(templates(questions))
+        known = templates(questions, short)
+        words = np.diff(known.first)[np.searchsorted(known.first, known.start, "right") - 1]
+        at = np.flatnonzero(known.size == np.minimum(words, WINDOW_WORDS))  # short questions only whole
         at = at[np.argsort(known.window[at], kind="stable")]
-        shared = session.sparkContext.broadcast((part["item_id"].to_numpy(), known, at))
+        known.window, known.start, known.size = known.window[at], known.start[at], known.size[at]
+        shared = session.sparkContext.broadcast((part["item_id"].to_numpy(), known, short))
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            ids, item, places = shared.value
-            hashes = item.window[places]
+            ids, item, short = shared.value
+            hashes, places = item.window, item.start
             seen = np.zeros(1 << 20, bool)  # a first look by the low bits
             seen[hashes & np.uint64((1 << 20) - 1)] = True
             for batch in slices(batches):
-                doc = templates(batch["text"])
-                hit = np.flatnonzero(doc.usable & seen[doc.window & np.uint64((1 << 20) - 1)])
+                doc = templates(batch["text"], short)
+                hit = np.flatnonzero(seen[doc.window & np.uint64((1 << 20) - 1)])
                 low, high = np.searchsorted(hashes, doc.window[hit]), np.searchsorted(hashes, doc.window[hit], "right")
                 count = high - low
-                hit = np.repeat(hit, count)
+                hit = np.repeat(doc.start[hit], count)
                 which = places[np.repeat(low, count) + np.arange(len(hit)) - np.repeat(np.cumsum(count) - count, count)]
                 rows = _aligned(doc, item, hit, which)
                 doc_ids = batch["doc_id"].to_pylist()
@@ -160,6 +188,7 @@ def _aligned(doc: Templates, item: Templates, hit: np.ndarray, which: np.ndarray
     best: dict[tuple[int, int], tuple[int, int, bool]] = {}
     for a, b in zip(cuts, np.append(cuts[1:], len(hit))):
         covered = np.unique(which[a:b, None] + np.arange(WINDOW_WORDS))
+        covered = covered[covered < item.first[number[a] + 1]]
         there = covered + (hit[a] - which[a])
         size = int(item.first[number[a] + 1] - item.first[number[a]])
         if len(covered) < min(MATCHED_WORDS, MATCHED_SHARE * size):

@@ -118,6 +118,41 @@ def test_one_other_value_does_not_hide_a_benchmark_item(spark):
     assert found == {(0, 7, True), (1, 8, True)}
 
 
+def word_problem(rng: random.Random, names: list[str], kind: int) -> str:
+    """A made-up word problem whose sentences start with names, as they often do."""
+    a, b = rng.sample(names, 2)
+    x, y, z = rng.sample(range(2, 99), 3)
+    return [
+        f"{a} sells {x} eggs at the market every day. {a} eats {y} for breakfast and bakes a cake with {z} more. How many eggs are left?",
+        f"{a} has {x} red marbles. {b} gives {a} another {y} marbles, but {z} of them roll under the bed. How many can they still play with?",
+        f"{a} walks {x} km to school. {b} lives {y} km further away and takes the bus, which costs {z} cents. Who arrives first and why?",
+    ][kind]
+
+
+def test_word_problems_with_other_names_and_numbers_are_found(spark):
+    rng = random.Random(12)
+    old, new = ["Janet", "Robert", "Maria", "Tom"], ["Olivia", "Peter", "Aisha", "Kim"]
+    items = [word_problem(rng, old, k) for k in range(3)]
+    clean = [
+        "Janet walks to the market every day. She buys eggs for breakfast and flour for a cake. How many people does she meet there?",
+        "Robert has many marbles. Maria plays with them under the bed until the bus to school arrives.",
+        "What is the capital of the region, and of France?",
+    ]
+    changed = [(k, "Here is a task for you.\n" + word_problem(rng, new, k)) for k in range(3) for _ in range(40)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.contaminated(frame(spark, [t for _, t in changed] + clean), benchmark).collect()}
+    assert found <= {(i, k) for i, (k, _) in enumerate(changed)} and len(found) >= 0.9 * len(changed)
+
+
+def test_short_questions_and_lists_of_values_must_be_unchanged(spark):
+    short, sums = "What is the capital of France?", "Add up 17, 23, 45, 67, 12, 4, 3, 99 and 81."
+    names = "Anna, Ben, Carla, Dan, Eva, Finn, Gina, Hugo and Ines are in one row."
+    texts = [f"He asked: what is the capital of France? {sums}", short.replace("France", "Peru"), sums.replace("45", "46").replace("99", "98"), names.upper(), "What is it?"]
+    benchmark = spark.createDataFrame([(1, short), (2, sums), (3, names), (4, "What is it?"), (5, "")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.changed) for r in decontamination.contaminated(frame(spark, texts), benchmark).collect()}
+    assert found == {(0, 1, False), (0, 2, False), (3, 3, False)}
+
+
 def test_empty_tables(spark):
     none = frame(spark, [])
     for found in (similarity_join.similar_documents(none), suffixes.repeated_spans(none), paragraphs.repeated_passages(none), paragraphs.without_repeats(none)):
