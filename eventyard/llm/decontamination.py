@@ -19,6 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -83,13 +84,16 @@ def templates(column: pa.Array, short: Iterable[int] = ()) -> Templates:
     inner = _WORD[raw]
     between = np.flatnonzero((raw[1:-1] == 46) | (raw[1:-1] == 44)) + 1 if len(raw) > 2 else np.zeros(0, np.int64)
     inner[between] = _DIGIT[raw[between - 1]] & _DIGIT[raw[between + 1]]  # 3.5 is one word
-    words = words_of(raw, offsets, inner)
+    lower = pc.utf8_lower(column)
+    small, _ = text_bytes(pc.if_else(pc.equal(pc.binary_length(lower), pc.binary_length(column)), lower, column))
+    words = words_of(small, offsets, inner)
     n, start = len(words.hash), words.start
     slot = np.zeros(n, np.uint64)
     if n:
         units = words_of(*text_bytes(pa.array(UNITS))).hash
         digit = _DIGIT[raw[start]]
-        slot[(raw[start] >= 65) & (raw[start] <= 90)] = NAME
+        second = np.minimum(start + 1, words.end - 1)  # letters beyond ASCII may differ there
+        slot[(raw[start] != small[start]) | ((raw[start] > 127) & (raw[second] != small[second]))] = NAME
         after_number = np.append(False, digit[:-1])
         slot[after_number & np.isin(words.hash, units)] = UNIT
         slot[digit] = NUMBER

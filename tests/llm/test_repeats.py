@@ -146,7 +146,7 @@ def test_word_problems_with_other_names_and_numbers_are_found(spark):
 
 def test_short_questions_and_lists_of_values_must_be_unchanged(spark):
     short, sums = "What is the capital of France?", "Add up 17, 23, 45, 67, 12, 4, 3, 99 and 81."
-    names = "Anna, Ben, Carla, Dan, Eva, Finn, Gina, Hugo and Ines are in one row."
+    names = "Änna, Ben, Carla, Dan, Eva, Finn, Gina, Hugo and Ines are in one row."
     texts = [f"He asked: what is the capital of France? {sums}", short.replace("France", "Peru"), sums.replace("45", "46").replace("99", "98"), names.upper(), "What is it?"]
     benchmark = spark.createDataFrame([(1, short), (2, sums), (3, names), (4, "What is it?"), (5, "")], "item_id long, text string")
     found = {(r.doc_id, r.item_id, r.changed) for r in decontamination.contaminated(frame(spark, texts), benchmark).collect()}
