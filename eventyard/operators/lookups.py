@@ -1,9 +1,7 @@
 """Dimension lookups: equi-joins on natural names and point-in-time user joins.
 
-Static dimensions (products, verbs, objects) are seeds of a few rows; they are
-broadcast, but only after their row count is checked against a bound, so a
-dimension that grew unexpectedly falls back to a shuffled join instead of
-being shipped to every executor. The user dimension grows with the user base
+Static dimensions (products, verbs, objects) are seeds of a few rows; Spark decides by
+their size whether to broadcast them. The user dimension grows with the user base
 and is never hinted; Spark picks the join, and adaptive execution splits a hot
 user (such as a shared kiosk account) across tasks.
 """
