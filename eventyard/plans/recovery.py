@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventyard.functions.files import delivery_order
+from eventyard.functions.files import batch_day, delivery_order
 from eventyard.functions.timestamps import parse_event_time, timestamp_literal
 from eventyard.operators.validation import FACT_VALUE_COLUMNS, event_values, facts_from_events, latest_per_key, with_event_checks
 from eventyard.plans.facts import with_facts
-from eventyard.plans.ingest import now_utc, quarantine_rows, with_emptied_files
+from eventyard.plans.ingest import now_utc, quarantine_rows
 from eventyard.schemas import FACT_COLUMNS
 from eventyard.sources.tables import read_table
 from eventyard.sources.warehouse import FACT_TABLE, Warehouse, new_run_id, work_root
@@ -47,11 +47,10 @@ def _without_fact(wh: Warehouse, rows: DataFrame) -> DataFrame:
 
 
 def _set_aside(wh: Warehouse) -> DataFrame:
-    """The stored quarantine, with days and file names as text."""
+    """The stored quarantine, with days as text."""
     path = f"{wh.quarantine_path}/events"
-    parts = ("batch_day", "file_name")
     known = wh.spark.read.parquet(path).schema
-    return wh.read(path, T.StructType([T.StructField(f.name, T.StringType() if f.name in parts else f.dataType) for f in known.fields]))
+    return wh.read(path, T.StructType([T.StructField(f.name, T.StringType() if f.name == "batch_day" else f.dataType) for f in known.fields]))
 
 
 def _record(wh: Warehouse, run_id: str) -> str:
@@ -64,7 +63,7 @@ def _finish(wh: Warehouse, run_id: str) -> None:
     facts = added.withColumn("elt_created_at", timestamp_literal(now_utc())).select(*FACT_COLUMNS)
     wh.append(facts.hint("rebalance", "batch_date"), wh.table_path(FACT_TABLE), "batch_date")
     rest = wh.read(wh.staging_path(run_id, REST), _set_aside(wh).schema)
-    wh.write_partitions(rest, f"{wh.quarantine_path}/events", "batch_day", "file_name")
+    wh.write_partitions(rest, f"{wh.quarantine_path}/events", "batch_day")
     wh.remove_run(run_id)
 
 
@@ -82,10 +81,12 @@ def recover(wh: Warehouse) -> DataFrame:
     wh.replace_table(_without_fact(wh, recoverable_rows(stored)), _record(wh, run_id))
     found = wh.spark.read.parquet(_record(wh, run_id))
     if not found.isEmpty():
-        files = found.select("file_name").distinct()
-        rest = stored.join(files, "file_name", "left_semi").join(found.select("file_name", "pos"), ["file_name", "pos"], "left_anti")
-        rest = with_emptied_files(wh, rest, files, f"{wh.quarantine_path}/events", "batch_day")
-        wh.write_partitions(rest, wh.staging_path(run_id, REST), "batch_day", "file_name")
+        touched = found.groupBy(batch_day(F.col("file_name")).alias("batch_day")).agg(F.min("file_name").alias("file_name"))
+        rest = stored.where(F.col("batch_day").isin([r.batch_day for r in touched.collect()]))  # one value per calendar day
+        rest = rest.join(found.select("file_name", "pos"), ["file_name", "pos"], "left_anti")
+        emptied = touched.join(rest.select("batch_day").distinct(), "batch_day", "left_anti").withColumn("pos", F.lit(-1))
+        rest = rest.unionByName(emptied, allowMissingColumns=True)  # replaces a day also if nothing is left
+        wh.write_partitions(rest, wh.staging_path(run_id, REST), "batch_day")
         wh.mark_complete(wh.staging_path(run_id, REST))
         _finish(wh, run_id)
     return found.select(*RECOVERED)

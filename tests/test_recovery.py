@@ -106,6 +106,45 @@ def test_corrected_files_replace_what_they_had_landed(spark, scratch):
     assert (load(1).received_rows, ingest.landed_facts(Warehouse(spark, root), [DAY]).count()) == (1, 0)
 
 
+def test_files_of_a_day_share_its_stored_files(spark, scratch):
+    files, root = os.path.join(scratch, "files"), os.path.join(scratch, "wh")
+    os.makedirs(files)
+    names = [f"{DAY}_{i:02d}.json" for i in range(20)]
+    for name in names:
+        write_file(files, name, [element(name, f"{DAY} 10:00:00.00"), element(None, f"{DAY} 10:00:00.00")])
+    manifest = _manifest(spark, [(name, 2) for name in names])
+    ingest.ingest_files(spark, files, manifest, root)
+    for path in ("landing/events", "quarantine/events"):
+        assert len(spark.read.parquet(f"{root}/{path}").inputFiles()) < 5
+    write_file(files, names[0], [element("new", f"{DAY} 10:00:00.00")])
+    ingest.ingest_files(spark, f"{files}/{names[0]}", manifest, root)
+    landed = {r.id for r in ingest.landed_facts(Warehouse(spark, root), [DAY]).collect()}
+    assert landed == {"new", *names[1:]}
+    assert spark.read.parquet(f"{root}/quarantine/events").count() == 19
+
+
+def test_landing_stopped_while_it_replaces_a_day_keeps_other_files(spark, scratch, monkeypatch):
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    for name in "ab":
+        write_file(scratch, f"{DAY}_{name}.json", [element(name, f"{DAY} 10:00:00.00")])
+    first, second = (read_event_files(spark, f"{scratch}/{DAY}_{name}.json") for name in "ab")
+    ingest.land_events(wh, first, ingest.now_utc())
+    write = Warehouse.write_partitions
+
+    def stops(df, path, *columns):
+        if path == wh.landing_path:
+            wh.remove_path(f"{path}/batch_id={DAY}")
+            raise KeyboardInterrupt
+        write(df, path, *columns)
+
+    with monkeypatch.context() as m:
+        m.setattr(Warehouse, "write_partitions", staticmethod(stops))
+        with pytest.raises(KeyboardInterrupt):
+            ingest.land_events(wh, second, ingest.now_utc())
+    ingest.land_events(wh, second, ingest.now_utc())
+    assert {r.id for r in ingest.read_landing(wh).collect()} == {"a", "b"}
+
+
 def test_plain_landing_and_ingest_share_a_root(spark, scratch):
     files, root = os.path.join(scratch, "files"), os.path.join(scratch, "wh")
     os.makedirs(files)
