@@ -11,7 +11,7 @@ from eventyard.plans.dimensions import USER_DIMENSION
 from eventyard.schemas import DIM_USER, USER_COLUMNS
 from eventyard.sources.event_files import read_event_files
 from eventyard.sources.warehouse import Warehouse
-from eventyard.streaming.file_stream import StreamSink, run_to_end, stream_sessions
+from eventyard.streaming.file_stream import StreamSink, file_stream, run_to_end, stream_sessions
 from eventyard.streaming.publish_stream import start_publish_stream
 from eventyard.streaming.roster_stream import CHANGE, RosterSink, start_roster_stream
 from tests.test_warehouse import _manifest, element, write_file
@@ -58,6 +58,16 @@ def test_a_day_is_published_after_its_last_announced_file(spark, scratch):
     assert facts() == ["x", "y", "z"]
 
 
+def test_a_backlog_of_small_files_is_one_batch(spark, scratch):
+    files, batches = os.path.join(scratch, "files"), []
+    os.makedirs(files)
+    for i in range(20):
+        write_file(files, f"{DAY}_{i:02d}.json", [element(str(i), f"{DAY} 10:00:00.00")])
+    writer = file_stream(spark, files).writeStream.foreachBatch(lambda batch, epoch: batches.append(batch.count()))
+    run_to_end(writer.option("checkpointLocation", f"{scratch}/checkpoint").trigger(availableNow=True).start())
+    assert batches == [20]
+
+
 def test_late_events_extend_and_merge_sessions(spark, scratch):
     sink = StreamSink(Warehouse(spark, f"{scratch}/wh"), spark.createDataFrame([("math",)], "product_name string"))
     days = {"2024-03-01": ["23:00", "23:50"], "2024-03-02": ["00:40", "12:00"]}
