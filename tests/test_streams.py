@@ -11,7 +11,7 @@ from eventyard.plans.dimensions import USER_DIMENSION
 from eventyard.schemas import DIM_USER, USER_COLUMNS
 from eventyard.sources.event_files import read_event_files
 from eventyard.sources.warehouse import Warehouse
-from eventyard.streaming.file_stream import StreamSink, file_stream, run_to_end, stream_sessions
+from eventyard.streaming.file_stream import StreamSink, file_stream, ingest_backlog, run_to_end, stream_facts, stream_sessions
 from eventyard.streaming.publish_stream import start_publish_stream
 from eventyard.streaming.roster_stream import CHANGE, RosterSink, start_roster_stream
 from tests.test_warehouse import _manifest, element, write_file
@@ -80,3 +80,36 @@ def test_late_events_extend_and_merge_sessions(spark, scratch):
     assert sessions() == [("01 23:00", "01 23:00", 1), ("01 23:50", "01 23:50", 1), ("02 00:40", "02 00:40", 1), ("02 12:00", "02 12:00", 1)]
     sink(read_event_files(spark, f"{scratch}/2024-03-02_b.json"), 2)
     assert sessions() == [("01 23:00", "01 23:00", 1), ("01 23:50", "02 00:40", 3), ("02 12:00", "02 12:00", 1)]
+
+
+def small_files(folder: str) -> list[str]:
+    """Six files of one made-up event each, ten minutes apart."""
+    os.makedirs(folder)
+    names = [f"{DAY}_{i}.json" for i in range(6)]
+    for i, name in enumerate(names):
+        write_file(folder, name, [element(str(i), f"{DAY} 10:{i}0:00.00")])
+    return names
+
+
+def catch_up(spark, scratch) -> Warehouse:
+    small_files(f"{scratch}/files")
+    ingest_backlog(spark, f"{scratch}/files", f"{scratch}/wh", spark.createDataFrame([("math",)], "product_name string"), files_per_trigger=1)
+    return Warehouse(spark, f"{scratch}/wh")
+
+
+def test_small_batches_of_a_backlog_are_merged_together_also_after_a_stop(spark, scratch, monkeypatch):
+    merges, upsert = [], StreamSink._upsert
+
+    def stops(self, checked, epoch, now):
+        merges.append(checked.count())
+        if len(merges) == 1:
+            raise KeyboardInterrupt
+        return upsert(self, checked, epoch, now)
+
+    monkeypatch.setattr(StreamSink, "_upsert", stops)
+    with pytest.raises(KeyboardInterrupt):
+        catch_up(spark, scratch)
+    products = spark.createDataFrame([("math",)], "product_name string")
+    ingest_backlog(spark, f"{scratch}/files", f"{scratch}/wh", products, files_per_trigger=1)
+    assert merges == [6, 6]
+    assert sorted(r.id for r in stream_facts(Warehouse(spark, f"{scratch}/wh")).collect()) == list("012345")
