@@ -11,7 +11,7 @@ from eventyard.plans.dimensions import USER_DIMENSION
 from eventyard.schemas import DIM_USER, USER_COLUMNS
 from eventyard.sources.event_files import read_event_files
 from eventyard.sources.warehouse import Warehouse
-from eventyard.streaming.file_stream import StreamSink, file_stream, ingest_backlog, run_to_end, stream_facts, stream_hourly, stream_sessions
+from eventyard.streaming.file_stream import StreamSink, file_stream, ingest_backlog, run_to_end, stream_facts, stream_hourly, stream_monitor, stream_sessions
 from eventyard.streaming.publish_stream import start_publish_stream
 from eventyard.streaming.roster_stream import CHANGE, RosterSink, start_roster_stream
 from tests.test_warehouse import _manifest, element, write_file
@@ -117,3 +117,8 @@ def test_small_batches_of_a_backlog_are_merged_together_also_after_a_stop(spark,
 
 def test_hourly_counts_after_a_backlog_hold_every_file(spark, scratch):
     assert sum(r.events for r in stream_hourly(catch_up(spark, scratch)).collect()) == 6
+
+
+def test_files_of_a_backlog_are_reported_one_by_one(spark, scratch):
+    found = stream_monitor(catch_up(spark, scratch), _manifest(spark, [(f"{DAY}_0.json", 1)])).collect()
+    assert sorted((r.file_name, r.row_count, r.bad_rows) for r in found) == [(f"{DAY}_{i}.json", 1, 0) for i in range(6)]
