@@ -122,3 +122,7 @@ def test_hourly_counts_after_a_backlog_hold_every_file(spark, scratch):
 def test_files_of_a_backlog_are_reported_one_by_one(spark, scratch):
     found = stream_monitor(catch_up(spark, scratch), _manifest(spark, [(f"{DAY}_0.json", 1)])).collect()
     assert sorted((r.file_name, r.row_count, r.bad_rows) for r in found) == [(f"{DAY}_{i}.json", 1, 0) for i in range(6)]
+
+
+def test_events_of_many_files_of_a_backlog_join_into_one_session(spark, scratch):
+    assert [r.events for r in stream_sessions(catch_up(spark, scratch)).collect()] == [6]
