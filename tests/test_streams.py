@@ -11,8 +11,9 @@ from eventyard.plans.dimensions import USER_DIMENSION
 from eventyard.schemas import DIM_USER, USER_COLUMNS
 from eventyard.sources.event_files import read_event_files
 from eventyard.sources.warehouse import Warehouse
+from eventyard.streaming import publish_stream
 from eventyard.streaming.file_stream import StreamSink, file_stream, ingest_backlog, run_to_end, stream_facts, stream_hourly, stream_monitor, stream_sessions
-from eventyard.streaming.publish_stream import start_publish_stream
+from eventyard.streaming.publish_stream import publish_backlog, start_publish_stream
 from eventyard.streaming.roster_stream import CHANGE, RosterSink, start_roster_stream
 from tests.test_warehouse import _manifest, element, write_file
 
@@ -126,3 +127,12 @@ def test_files_of_a_backlog_are_reported_one_by_one(spark, scratch):
 
 def test_events_of_many_files_of_a_backlog_join_into_one_session(spark, scratch):
     assert [r.events for r in stream_sessions(catch_up(spark, scratch)).collect()] == [6]
+
+
+def test_small_batches_of_a_backlog_are_published_together(spark, scratch, monkeypatch):
+    loads, load = [], publish_stream.load_on_arrival
+    monkeypatch.setattr(publish_stream, "load_on_arrival", lambda *a, **b: loads.append(1) or load(*a, **b))
+    names = small_files(f"{scratch}/files")
+    publish_backlog(spark, f"{scratch}/files", f"{scratch}/wh", _manifest(spark, [(n, 1) for n in names]), files_per_trigger=1)
+    assert len(loads) == 1
+    assert sorted(r.id for r in Warehouse(spark, f"{scratch}/wh").read_facts().collect()) == list("012345")
