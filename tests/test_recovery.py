@@ -191,3 +191,18 @@ def test_a_new_stream_does_not_take_up_batches_of_an_older_one(spark, scratch, m
     monkeypatch.setattr(sink, "_stream_id", lambda: "newer")
     sink(read_event_files(spark, f"{scratch}/{DAY}_b.json"), 0)
     assert {r.id for r in sink.facts().collect()} == {"a", "b"}
+
+
+def test_delivered_files_are_parsed_once(spark, scratch, monkeypatch):
+    files, root = os.path.join(scratch, "files"), os.path.join(scratch, "wh")
+    os.makedirs(files)
+    write_file(files, f"{DAY}_a.json", [element("x", f"{DAY} 10:00:00.00")])
+    load = ingest.ingest_delivered
+
+    def without_files(*args, **options):
+        os.remove(f"{files}/{DAY}_a.json")
+        return load(*args, **options)
+
+    monkeypatch.setattr(ingest, "ingest_delivered", without_files)
+    assert ingest.ingest_files(spark, files, _manifest(spark, [(f"{DAY}_a.json", 1)]), root).first().status == "published"
+    assert os.listdir(f"{root}/parsed") == []
