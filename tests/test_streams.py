@@ -12,7 +12,7 @@ from eventyard.schemas import DIM_USER, USER_COLUMNS
 from eventyard.sources.event_files import read_event_files
 from eventyard.sources.warehouse import Warehouse
 from eventyard.streaming import publish_stream
-from eventyard.streaming.file_stream import StreamSink, file_stream, ingest_backlog, run_to_end, stream_facts, stream_hourly, stream_monitor, stream_sessions
+from eventyard.streaming.file_stream import StreamSink, day_sessions, file_stream, ingest_backlog, run_to_end, stream_facts, stream_hourly, stream_monitor, stream_sessions
 from eventyard.streaming.publish_stream import publish_backlog, start_publish_stream
 from eventyard.streaming.roster_stream import CHANGE, RosterSink, start_roster_stream
 from tests.test_warehouse import _manifest, element, write_file
@@ -136,3 +136,11 @@ def test_small_batches_of_a_backlog_are_published_together(spark, scratch, monke
     publish_backlog(spark, f"{scratch}/files", f"{scratch}/wh", _manifest(spark, [(n, 1) for n in names]), files_per_trigger=1)
     assert len(loads) == 1
     assert sorted(r.id for r in Warehouse(spark, f"{scratch}/wh").read_facts().collect()) == list("012345")
+
+
+def test_events_are_dealt_out_once_for_the_sessions_of_a_day(spark):
+    facts = spark.createDataFrame([("u", "2024-03-01", f"2024-03-01 {t}") for t in ("10:50:00", "11:20:00", "11:50:01")], "user_id string, batch_date string, time_stamp string")
+    found = day_sessions(facts.withColumn("time_stamp", facts.time_stamp.cast("timestamp_ntz")))
+    assert sorted((str(r.session_start)[11:], str(r.session_end)[11:], r.events) for r in found.collect()) == [("10:50:00", "11:20:00", 2), ("11:50:01", "11:50:01", 1)]
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("Scan") == 1 and "Join" not in plan
