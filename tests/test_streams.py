@@ -144,3 +144,10 @@ def test_events_are_dealt_out_once_for_the_sessions_of_a_day(spark):
     assert sorted((str(r.session_start)[11:], str(r.session_end)[11:], r.events) for r in found.collect()) == [("10:50:00", "11:20:00", 2), ("11:50:01", "11:50:01", 1)]
     plan = found._jdf.queryExecution().sparkPlan().toString()
     assert plan.count("Scan") == 1 and "Join" not in plan
+
+
+def test_a_backlog_stores_only_what_the_stream_uses(spark, scratch, monkeypatch):
+    columns, call = [], StreamSink.__call__
+    monkeypatch.setattr(StreamSink, "__call__", lambda self, batch, epoch: columns.append(batch.columns) or call(self, batch, epoch))
+    catch_up(spark, scratch)
+    assert columns == [["id", "common", "file_name", "pos"]]
