@@ -116,8 +116,8 @@ def erase_users(wh: Warehouse, user_ids: Sequence[str], tables: Sequence[UserTab
 def store_user_tables(wh: Warehouse, t: Tables) -> None:
     """Fills a new warehouse with all tables that hold user ids."""
     events = t.learning_events
-    wh.write_partitions(events.withColumn("batch_day", batch_day(F.col("file_name"))), wh.table_path(RAW_EVENTS), "batch_day")
-    wh.write_partitions(facts_from_events(events, loaded_at=now_utc()), wh.table_path(FACT_TABLE), "batch_date")
+    wh.write_partitions(wh.together(events.withColumn("batch_day", batch_day(F.col("file_name"))), "batch_day"), wh.table_path(RAW_EVENTS), "batch_day")
+    wh.write_partitions(wh.together(facts_from_events(events, loaded_at=now_utc()), "batch_date"), wh.table_path(FACT_TABLE), "batch_date")
     load_users_if_absent(wh, t)
     wh.replace_table(t.profile_changes, wh.table_path(PROFILE_CHANGES))
 

@@ -61,7 +61,7 @@ def _finish(wh: Warehouse, run_id: str) -> None:
     """Adds a run's recovered rows to their days and takes them out of the quarantine."""
     added = _without_fact(wh, wh.spark.read.parquet(_record(wh, run_id)))
     facts = added.withColumn("elt_created_at", timestamp_literal(now_utc())).select(*FACT_COLUMNS)
-    wh.append(facts.hint("rebalance", "batch_date"), wh.table_path(FACT_TABLE), "batch_date")
+    wh.append(wh.together(facts, "batch_date"), wh.table_path(FACT_TABLE), "batch_date")
     rest = wh.read(wh.staging_path(run_id, REST), _set_aside(wh).schema)
     wh.write_partitions(rest, f"{wh.quarantine_path}/events", "batch_day")
     wh.remove_run(run_id)
@@ -86,7 +86,7 @@ def recover(wh: Warehouse) -> DataFrame:
         rest = rest.join(found.select("file_name", "pos"), ["file_name", "pos"], "left_anti")
         emptied = touched.join(rest.select("batch_day").distinct(), "batch_day", "left_anti").withColumn("pos", F.lit(-1))
         rest = rest.unionByName(emptied, allowMissingColumns=True)  # replaces a day also if nothing is left
-        wh.write_partitions(rest, wh.staging_path(run_id, REST), "batch_day")
+        wh.write_partitions(wh.together(rest, "batch_day"), wh.staging_path(run_id, REST), "batch_day")
         wh.mark_complete(wh.staging_path(run_id, REST))
         _finish(wh, run_id)
     return found.select(*RECOVERED)
@@ -98,7 +98,7 @@ def reload_quarantined_rows(spark: SparkSession, tables_dir: str, root: str | No
     if not wh.exists(wh.table_path(FACT_TABLE)):
         events = read_table(spark, tables_dir, "learning_events")
         quarantine_rows(wh, with_event_checks(events))
-        wh.write_partitions(facts_from_events(events, loaded_at=now_utc()), wh.table_path(FACT_TABLE), "batch_date")
+        wh.write_partitions(wh.together(facts_from_events(events, loaded_at=now_utc()), "batch_date"), wh.table_path(FACT_TABLE), "batch_date")
     return recover(wh)
 
 

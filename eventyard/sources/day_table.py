@@ -48,7 +48,7 @@ class DayTable:
         before that changes nothing, and files of former versions stay.
         """
         version = new_run_id()
-        self.wh.write_partitions(rows.select(*self.schema.fieldNames()), f"{self.folder}/{version}", "batch_date")
+        self.wh.write_partitions(self.wh.together(rows.select(*self.schema.fieldNames()), "batch_date"), f"{self.folder}/{version}", "batch_date")
         days = [name.split("=", 1)[1] for name in self.wh.list_dirs(f"{self.folder}/{version}")]
         self._switch({day: version for day in days})
         return days

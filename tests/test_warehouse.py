@@ -191,3 +191,15 @@ def test_spelling_repair_rewrites_only_changed_days(spark, scratch):
     assert sorted(os.listdir(f"{path}/batch_date=2024-03-02")) == untouched
     got = {r.id: (r.verb, r.product) for r in wh.read_facts().collect()}
     assert got == {"a": ("viewed", "math"), "b": ("viewed", "math"), "c": ("viewed", "history")}
+
+
+def test_stored_days_are_copied_without_a_shuffle(spark, scratch):
+    wh, context = Warehouse(spark, scratch), spark.sparkContext
+    rows = spark.range(40).selectExpr("id", "concat('d', id % 4) as day")
+    wh.write_partitions(rows, f"{scratch}/staged", "day")
+    context.setJobGroup("copy", "copy stored days")
+    wh.write_partitions(wh.read(f"{scratch}/staged", rows.schema), f"{scratch}/table", "day")
+    tracker = context.statusTracker()
+    assert sum(len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup("copy")) == 1
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert wh.read(f"{scratch}/table", rows.schema).exceptAll(rows).isEmpty()
