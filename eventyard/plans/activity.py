@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from eventyard.functions.files import delivery_order
 from eventyard.operators.lookups import dimension_lookup
-from eventyard.operators.sequences import with_previous, with_session_number
+from eventyard.operators.sequences import users_in_windows, with_previous, with_session_number
 from eventyard.operators.validation import event_values, is_loadable, latest_per_key, with_event_checks
 from eventyard.plans.facts import load_facts, with_facts
 from eventyard.plans.reports import KIOSK_USER
@@ -90,34 +90,15 @@ ALL_PRODUCTS = "*"
 def rolling_active_users(facts: DataFrame, products: DataFrame, days: int = 7) -> DataFrame:
     """Distinct users and events in the ``days`` days ending each day, per product and overall.
 
-    Each distinct ``(group, user, day)`` row is copied to the ``days`` as-of days
-    whose window holds it, then counted; no pairs of days are formed.
+    Each user's day counts once per product and once overall, and no day is copied into the windows that hold it.
     """
     joined = dimension_lookup(facts, products, "product", "product_name", ["product_name"])
-    per_day = joined.groupBy("product_name", "user_id", "batch_date").agg(rows_counted().alias("_n"))
-    groups = per_day.select(
-        F.explode(
-            F.array(
-                F.struct(F.col("product_name").alias("g")),
-                F.struct(F.lit(ALL_PRODUCTS).alias("g")),
-            )
-        ).alias("_g"),
-        "user_id",
-        "batch_date",
-        "_n",
-    ).select(F.col("_g.g").alias("product_name"), "user_id", "batch_date", "_n")
-    spread = groups.select(
-        "product_name",
-        "user_id",
-        "_n",
-        F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("_k"),
-        F.col("batch_date").cast("date").alias("_d"),
-    ).withColumn("as_of", F.date_add("_d", F.col("_k")))
+    per_day = joined.groupBy("product_name", "user_id", F.col("batch_date").cast("date").alias("day")).agg(rows_counted().alias("events"))
+    groups = F.explode(F.array("product_name", F.lit(ALL_PRODUCTS)))
+    windows = users_in_windows(per_day.select(groups.alias("product_name"), "user_id", "day", "events"), "product_name", days)
     last_day = facts.select(F.max(F.col("batch_date").cast("date"))).scalar()
-    return (
-        spread.where(F.col("as_of") <= last_day)
-        .groupBy(F.date_format("as_of", "yyyy-MM-dd").alias("as_of_day"), "product_name")
-        .agg(F.count_distinct("user_id").alias("users"), F.sum("_n").cast("long").alias("events"))
+    return windows.where(F.col("last_day") <= last_day).select(
+        F.date_format("last_day", "yyyy-MM-dd").alias("as_of_day"), "product_name", "users", "events"
     )
 
 

@@ -181,3 +181,14 @@ def test_stationary_vector_solves_pi_equals_pi_p(seed):
 def test_stationary_periodic_chain_is_the_uniform_limit():
     pi = stationary_from_counts(["a", "b"], {("a", "b"): 3, ("b", "a"): 1})
     np.testing.assert_allclose(pi, [0.5, 0.5], rtol=1e-9)
+
+
+def test_users_count_once_in_each_window_that_holds_one_of_their_days(spark):
+    from eventyard.operators.sequences import users_in_windows
+
+    rows = [("a", 1, 2), ("a", 2, 1), ("a", 7, 1), ("b", 2, 5), (None, 12, 1)]
+    daily = spark.createDataFrame([("math", u, f"2024-03-{d:02d}", n) for u, d, n in rows], "product string, user_id string, day string, events long")
+    found = users_in_windows(daily.withColumn("day", daily.day.cast("date")), "product", 3).collect()
+    assert sorted((r.last_day.day, r.users, r.events) for r in found) == [
+        (1, 1, 2), (2, 2, 8), (3, 2, 8), (4, 2, 6), (7, 1, 1), (8, 1, 1), (9, 1, 1), (12, 0, 1), (13, 0, 1), (14, 0, 1),
+    ]
