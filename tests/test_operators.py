@@ -192,3 +192,13 @@ def test_users_count_once_in_each_window_that_holds_one_of_their_days(spark):
     assert sorted((r.last_day.day, r.users, r.events) for r in found) == [
         (1, 1, 2), (2, 2, 8), (3, 2, 8), (4, 2, 6), (7, 1, 1), (8, 1, 1), (9, 1, 1), (12, 0, 1), (13, 0, 1), (14, 0, 1),
     ]
+
+
+def test_only_repeated_ids_go_into_the_distinct_counts(spark):
+    from eventyard.plans.quality import duplicated_ids
+
+    rows = [("x", "a", "2024-03-01_a.json"), ("x", "b", "2024-03-01_a.json"), ("y", "a", "2024-03-01_a.json"), ("y", "a", "2024-03-02_a.json")]
+    found = duplicated_ids(spark.createDataFrame(rows, "id string, common string, file_name string"))
+    assert [(r.id, r.batch_day, r.copies, r.files, r.distinct_versions) for r in found.collect()] == [("x", "2024-03-01", 2, 1, 2)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Expand") < plan.index("Join LeftSemi")  # the copies are made of what the join leaves
