@@ -202,3 +202,11 @@ def test_only_repeated_ids_go_into_the_distinct_counts(spark):
     assert [(r.id, r.batch_day, r.copies, r.files, r.distinct_versions) for r in found.collect()] == [("x", "2024-03-01", 2, 1, 2)]
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Expand") < plan.index("Join LeftSemi")  # the copies are made of what the join leaves
+
+
+def test_repaired_facts_keep_their_other_columns(spark, small_dir):
+    from eventyard.plans.star import repair_spellings
+    from eventyard.sources.tables import Tables
+
+    facts = spark.createDataFrame([("x", " COMPLETED ", "o", "p", "now")], "id string, verb string, object string, product string, elt_created_at string")
+    assert [r.elt_created_at for r in repair_spellings(facts, Tables(spark, small_dir)).collect()] == ["now"]
