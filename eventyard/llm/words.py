@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 SHINGLE_WORDS = 5
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -36,7 +36,7 @@ _BYTE_VALUE = mix(np.arange(1, 257, dtype=np.uint64))
 
 
 def slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cuts batches between rows so that each part holds a few megabytes of text, or one long row."""
+    """Cuts batches between rows so that each part holds about a megabyte of text, or one long row; its arrays take some fifty times as much."""
     for batch in batches:
         if not batch.num_rows:
             continue

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from eventyard.llm import packing, records
 from eventyard.llm.encoding import Encoder
 from eventyard.llm.winnowing import GRAM_CHARS, WINDOW, fingerprints, likeness, winnow
-from eventyard.llm.words import shingles, text_bytes, words_of
+from eventyard.llm.words import minhashes, shingles, slices, text_bytes, words_of
 from tests.llm.helpers import ODD_TEXTS, frame, words
 
 
@@ -22,6 +23,18 @@ def tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def test_hashing_a_large_batch_takes_little_memory():
+    batch = pa.RecordBatch.from_pydict({"text": ["Some words of a made-up text. " * 60] * 5000})
+    tracemalloc.start()
+    try:
+        for part in slices(iter([batch])):
+            found = words_of(*text_bytes(part["text"]))
+            minhashes(*shingles(found.hash, found.first), 24)
+        assert tracemalloc.get_traced_memory()[1] < 80 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_equal_words_have_equal_hashes_wherever_they_are():
     found = words_of(*text_bytes(pa.array(["Ab cd", None, " cd\tAB  x", "", "é É"])))
     assert np.diff(found.first).tolist() == [2, 0, 3, 0, 2]
