@@ -3,7 +3,7 @@ loop, and static dimensions are broadcast."""
 
 from __future__ import annotations
 
-from eventyard.plans import reports, star
+from eventyard.plans import approximate, reports, star
 
 
 def plan_text(df) -> str:
@@ -25,3 +25,9 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     plan = plan_text(star.daily_product_events(spark, small_dir))
     assert "context" not in plan.split("ReadSchema:")[1].split("\n")[0]
     assert "result" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_clusters_read_the_events_once(spark, small_dir):
+    segments = approximate.user_engagement_clusters(spark, small_dir)
+    assert "learning_events" not in plan_text(segments)
+    assert segments.count() == segments.select("user_id").distinct().count() > 0
